@@ -193,7 +193,7 @@ def popularity(df: DataFrame, dims: Sequence[str], user: str, k: int = 10) -> Da
     long = df.selectExpr(f"`{user}` AS __u", f"stack({len(dims)}, {pairs}) AS (dimension, value)")
     per_user = long.groupBy("dimension", "value", "__u").agg(F.count(F.lit(1)).alias("__n"))
     per_value = per_user.groupBy("dimension", "value").agg(
-        F.sum("__n").alias("orders"), F.count(F.lit(1)).alias("buyers"))
+        F.sum("__n").alias("orders"), F.count("__u").alias("buyers"))
     total = df.agg(F.count(F.lit(1)).alias("__total"))
     ranked = top_k(per_value, [F.col("orders").desc(), F.col("value").asc_nulls_last()], k, ["dimension"])
     ranked = ranked.join(F.broadcast(total), on=F.lit(True))
