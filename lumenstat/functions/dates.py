@@ -60,6 +60,11 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("SECOND", _col(start), _col(end))
 
 
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end``; exact for sub-second timestamps."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Fractional days from ``start`` to ``end``."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(86_400_000_000.0)

@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenstat.functions.dates import (hour_start, period_start, period_step, periods_between,
-                                      seconds_between, shift_period)
+from lumenstat.functions.dates import (hour_start, micros_between, period_start, period_step,
+                                      periods_between, seconds_between, shift_period)
 from lumenstat.operators.common import as_list, count_where, join_null_safe, safe_div
 
 
@@ -56,19 +56,19 @@ def sessionize(df: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
     session across slice borders. Only the slice table is windowed per user,
     so the work for one heavy user is spread over its hours.
     """
-    gap = F.lit(gap_seconds)
+    gap = F.lit(int(gap_seconds * 1_000_000))
     ev = df.withColumn("__slice", hour_start(ts))
     w_in = Window.partitionBy(user, "__slice").orderBy(ts)
     ev = ev.withColumn("__prev", F.lag(ts).over(w_in))
     ev = ev.withColumn("__start_in", F.when(F.col("__prev").isNotNull()
-                                            & (seconds_between("__prev", ts) > gap), F.col(ts)))
+                                            & (micros_between("__prev", ts) > gap), F.col(ts)))
     ev = ev.withColumn("__run_start", F.max("__start_in").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
     slices = ev.groupBy(user, "__slice").agg(
         F.min(ts).alias("__first"), F.max(ts).alias("__last"), F.max("__start_in").alias("__last_in"))
     w_user = Window.partitionBy(user).orderBy("__slice")
     slices = slices.withColumn("__prev_last", F.lag("__last").over(w_user))
     slices = slices.withColumn("__first_starts", F.col("__prev_last").isNull()
-                               | (seconds_between("__prev_last", "__first") > gap))
+                               | (micros_between("__prev_last", "__first") > gap))
     slices = slices.withColumn("__slice_last_start", F.coalesce(
         "__last_in", F.when(F.col("__first_starts"), F.col("__first"))))
     slices = slices.withColumn("__carried", F.last("__slice_last_start", ignorenulls=True).over(
@@ -101,7 +101,7 @@ def ordered_funnel(df: DataFrame, user: str, ts: str, event: str, steps: Sequenc
         cand = df.where(F.col(event) == name).select(user, F.col(ts).alias("__ts"))
         nxt = (cand.join(reached, on=user, how="inner")
                .where((F.col("__ts") > F.col("__t"))
-                      & (seconds_between("__entry", "__ts") <= F.lit(within_seconds)))
+                      & (micros_between("__entry", "__ts") <= F.lit(int(within_seconds * 1_000_000))))
                .groupBy(user).agg(F.min("__ts").alias("__t"), F.first("__entry").alias("__entry")))
         reached = nxt
         counts.append(reached.select(F.lit(i).alias("step"), F.lit(name).alias("event_name"), user))
