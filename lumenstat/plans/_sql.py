@@ -72,3 +72,14 @@ SELECT (SELECT count(*) FROM {left}) AS left_rows, (SELECT count(*) FROM {right}
        CAST(coalesce(sum(ln * rn), 0) AS BIGINT) AS inner_rows
 FROM j
 """
+
+
+def chi2_upper_sql(x: str, dof: str) -> str:
+    """Upper tail of a chi-square with ``dof`` >= 1 degrees of freedom.
+
+    With x = u^2 the density becomes smooth in u, so Simpson's rule over
+    [0, sqrt(x)] is accurate for every number of degrees of freedom."""
+    k = f"({dof})"
+    const = f"(2 / (pow(2, {k} / 2) * gamma({k} / 2)))"
+    dens = f"{const} * pow({{x}}, {k} - 1) * exp(-pow({{x}}, 2) / 2)"
+    return f"(1 - {_simpson(f'sqrt({x})', dens)})"
