@@ -67,11 +67,22 @@ def output_root(spark: SparkSession) -> str:
     return _conf(spark, "lumenstat.output.dir") or _conf(spark, "spark.sql.warehouse.dir")
 
 
+def _tag(source: str) -> str:
+    """Short stable tag of an input location (URIs are kept as written)."""
+    name = source if "://" in source else os.path.abspath(source)
+    return hashlib.sha1(name.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def job_location(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's tables over one input.
 
     The folder depends on the input path, so runs over different inputs never
     share streaming progress or partitions.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark).rstrip('/')}/lumenstat/{job}/{tag}"
+    return f"{output_root(spark).rstrip('/')}/lumenstat/{job}/{_tag(source)}"
+
+
+def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
+    """Checkpoint folder of a streaming job over one input, under the shared
+    ``spark.checkpoint.dir``."""
+    return f"{checkpoint_root(spark).rstrip('/')}/lumenstat/{job}/{_tag(source)}"
