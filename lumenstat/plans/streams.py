@@ -31,8 +31,8 @@ def app_events_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the event log into the clean event table (partitioned by event
     day); returns the table once everything available has been read."""
     sink = job_location(spark, "app_events_stream_ingest", base) + "/events"
-    run_clean_ingest(spark, base, sink, stream_checkpoint(spark, "app_events_stream_ingest", base))
-    table = _read_or_empty(spark, sink, CLEAN_SCHEMA + ", event_day DATE, late BOOLEAN")
+    run_clean_ingest(spark, base, sink, stream_checkpoint(spark, "app_events_stream_ingest", base, sink))
+    table = _read_or_empty(spark, sink, CLEAN_SCHEMA + ", late BOOLEAN, event_day DATE, batch_id BIGINT")
     return table.select("user_id", "event_dt", "event_name", "details", "received_at", "event_day", "late")
 
 
@@ -48,7 +48,7 @@ def app_events_stream_hourly(spark: SparkSession, base: str) -> DataFrame:
     computed by the same aggregation over the source and added to the
     result, without being written, so the result covers the whole log."""
     sink = job_location(spark, "app_events_stream_hourly", base) + "/hours"
-    run_hourly_counts(spark, base, sink, stream_checkpoint(spark, "app_events_stream_hourly", base))
+    run_hourly_counts(spark, base, sink, stream_checkpoint(spark, "app_events_stream_hourly", base, sink))
     closed = _read_or_empty(spark, sink, HOURLY_SCHEMA)
     source = read_table(spark, base, "app_events").dropDuplicates() \
         .withColumn("event_name", F.lower(F.trim("event_name")))
@@ -71,7 +71,7 @@ def ticket_orders_stream_revenue(spark: SparkSession, base: str) -> DataFrame:
     upserting the days each micro-batch touches."""
     loc = job_location(spark, "ticket_orders_stream_revenue", base)
     run_daily_revenue(spark, base, f"{loc}/daily", f"{loc}/staged",
-                      stream_checkpoint(spark, "ticket_orders_stream_revenue", base))
+                      stream_checkpoint(spark, "ticket_orders_stream_revenue", base, loc))
     table = _read_or_empty(spark, f"{loc}/daily", DAILY_SCHEMA)
     return table.select("day", "device", "orders", "tickets", "revenue", "buyers")
 

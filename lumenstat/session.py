@@ -47,17 +47,17 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Lineage is cut by writing there, never to a machine-local folder. When the
-    setting is missing (a bare local session), a folder under the warehouse
-    directory is named and recorded in the session, so every later call
-    agrees.
+    Lineage is cut by writing there, never to a machine-local folder. When
+    the setting is missing (a bare local session) the context's checkpoint
+    folder is used if one was set, else a folder under the warehouse
+    directory, which is then registered with the context.
     """
-    root = _conf(spark, "spark.checkpoint.dir")
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = _conf(spark, "spark.sql.warehouse.dir") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
@@ -82,7 +82,8 @@ def job_location(spark: SparkSession, job: str, source: str) -> str:
     return f"{output_root(spark).rstrip('/')}/lumenstat/{job}/{_tag(source)}"
 
 
-def stream_checkpoint(spark: SparkSession, job: str, source: str) -> str:
-    """Checkpoint folder of a streaming job over one input, under the shared
-    ``spark.checkpoint.dir``."""
-    return f"{checkpoint_root(spark).rstrip('/')}/lumenstat/{job}/{_tag(source)}"
+def stream_checkpoint(spark: SparkSession, job: str, source: str, sink: str) -> str:
+    """Checkpoint folder of a streaming job, under the shared
+    ``spark.checkpoint.dir``. Progress belongs to one (input, sink) pair, so
+    the folder is keyed by both: a new sink starts from the beginning."""
+    return f"{checkpoint_root(spark).rstrip('/')}/lumenstat/{job}/{_tag(source)}-{_tag(sink)}"

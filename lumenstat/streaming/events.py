@@ -8,18 +8,14 @@ days for late rows; that allowance is also what bounds the state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lumenstat.functions.dates import hour_start, micros_between
+from lumenstat.sources.sinks import write_table
 from lumenstat.sources.tables import SCHEMAS
 
 ALLOWANCE = "5 days"
-ALLOWANCE_MS = 5 * 86_400 * 1000
 DAY_US = 86_400 * 1_000_000
 
 CLEAN_SCHEMA = ("user_id BIGINT, event_dt TIMESTAMP_NTZ, event_name STRING, details DOUBLE, "
@@ -42,52 +38,47 @@ def _event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("__event_ts", F.col("event_dt").cast("timestamp"))
 
 
-def _first_copy(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an event the first time it is seen, with the earliest receipt
-    time among its copies in that micro-batch; later copies are dropped while
-    the state lives (until the watermark passes event time + allowance)."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = pd.concat(list(frames))
-    if state.exists:
-        return
-    first = batch.sort_values("received_at").iloc[:1][["user_id", "event_dt", "event_name", "details",
-                                                        "received_at"]]
-    state.update((True,))
-    event_ms = int(pd.Timestamp(first["event_dt"].iloc[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(max(event_ms + ALLOWANCE_MS, state.getCurrentWatermarkMs() + 1))
-    yield first
-
-
 def clean_event_stream(raw: DataFrame) -> DataFrame:
-    """Streaming clean events: normalised names, one row per distinct event
-    with its earliest receipt time, event_day and the late flag.
-
-    Deduplication is a stateful operator keyed by the event itself
-    (user, time, name, details), so each key holds a few copies at most and
-    state for a key is dropped once the watermark has passed it."""
+    """Streaming aggregate per distinct event (user, time, normalised name,
+    details): the earliest receipt time, and the micro-batch times at which
+    the event was first and last seen.
+
+    It runs in update mode, so each micro-batch emits the events it touched.
+    An event whose first and last sightings are the current batch is new; a
+    later copy (up to the allowance after the event) only updates the last
+    sighting and is not written again. The log is read in receipt order, so
+    the batch that first sees an event holds its earliest copy. State per
+    event is dropped once the watermark passes the event time."""
     events = _event_time(raw.withColumn("event_name", F.lower(F.trim("event_name")))) \
-        .withWatermark("__event_ts", ALLOWANCE)
-    firsts = events.groupBy("user_id", "event_dt", "event_name", "details").applyInPandasWithState(
-        _first_copy, CLEAN_SCHEMA, "seen BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout)
-    return firsts.select("user_id", "event_dt", "event_name", "details", "received_at",
-                         F.to_date("event_dt").alias("event_day"),
-                         (micros_between("event_dt", "received_at") > F.lit(DAY_US)).alias("late"))
+        .withColumn("__seen", F.current_timestamp()).withWatermark("__event_ts", ALLOWANCE)
+    return events.groupBy("user_id", "event_dt", "event_name", "details", "__event_ts").agg(
+        F.min("received_at").alias("received_at"),
+        F.min("__seen").alias("__first_seen"), F.max("__seen").alias("__last_seen"))
+
+
+def append_new_events(sink: str):
+    """foreachBatch function: write the events first seen in this batch to
+    ``sink`` partitioned by (event_day, batch_id). Replaying a batch rewrites
+    exactly its own partitions, so a restart never loses or doubles a row."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("__first_seen") == F.col("__last_seen")).select(
+            "user_id", "event_dt", "event_name", "details", "received_at",
+            (micros_between("event_dt", "received_at") > F.lit(DAY_US)).alias("late"),
+            F.to_date("event_dt").alias("event_day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+        write_table(new, sink, ["event_day", "batch_id"])
+    return write
 
 
 def run_clean_ingest(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
                      available_now: bool = True):
-    """Append clean events to a Parquet table partitioned by event_day.
-
-    The file sink commits each micro-batch atomically through its metadata
-    log and the checkpoint records source offsets and state, so a restart
-    neither loses nor doubles an event."""
+    """Append clean events to a Parquet table partitioned by event_day (and
+    the micro-batch that wrote them); the checkpoint keeps source offsets
+    and the dedup state, so a stopped job resumes without loss or doubles."""
     query = (clean_event_stream(read_event_stream(spark, source_dir)).writeStream
-             .format("parquet").outputMode("append").partitionBy("event_day")
+             .outputMode("update").foreachBatch(append_new_events(sink))
              .option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query.trigger(processingTime="1 minute")
-    handle = query.start(sink)
+    handle = query.start()
     if available_now:
         handle.awaitTermination()
     return handle

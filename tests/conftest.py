@@ -15,9 +15,8 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("lumenstat.output.dir", os.path.join(scratch, "out")))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None) and \
-            not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
