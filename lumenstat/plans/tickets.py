@@ -305,3 +305,19 @@ SELECT count(ua) AS a_users, count(ub) AS b_users, count(*) FILTER (WHERE ua IS
        count(*) FILTER (WHERE ua IS NOT NULL AND ub IS NOT NULL) / nullif(count(*), 0) AS jaccard
 FROM j
 """
+
+
+def ticket_week_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Rouble orders of known shows with their Monday week, the input of the weekly sales mart."""
+    return _rub_orders_with_shows(spark, base).select(
+        "order_id", "user_id", "created_ts", week_start("created_ts").alias("week"), "event_type",
+        F.col("device_norm").alias("device"), "revenue", "tickets_count")
+
+
+def weekly_sales(facts: DataFrame) -> DataFrame:
+    """Weekly sales mart rows per (week, event type, device): orders,
+    tickets, revenue and distinct buyers. Rows never span weeks, so one week
+    can be recomputed and its partition replaced on its own."""
+    return facts.groupBy("week", "event_type", "device").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("tickets_count").cast("bigint").alias("tickets"),
+        F.sum("revenue").alias("revenue"), F.count_distinct("user_id").alias("buyers"))

@@ -77,14 +77,18 @@ def read_table(spark: SparkSession, base: str, name: str, declared: bool = False
     return reader.parquet(table_path(base, name))
 
 
-def load_table(spark: SparkSession, path: str, fmt: str = "parquet",
+def load_table(spark: SparkSession, path: str | list[str], fmt: str = "parquet",
                schema: T.StructType | str | None = None, header: bool = True,
-               flag_malformed: bool = True) -> DataFrame:
+               flag_malformed: bool = True, required: list[str] | None = None) -> DataFrame:
     """Read Parquet, or CSV with a declared schema.
 
     For CSV a schema is required. Malformed lines are kept: their fields are
     NULL where they did not parse, the raw line is in ``_corrupt_record`` and
-    ``malformed`` is true. Good lines have ``malformed`` false.
+    ``malformed`` is true. A line that parses but leaves one of the
+    ``required`` columns empty is malformed too. Good lines have
+    ``malformed`` false. (Spark refuses a query on raw CSV that reads only
+    the corrupt-record column; naming ``required`` columns keeps a plain
+    filter on ``malformed`` valid.)
     """
     if fmt == "parquet":
         reader = spark.read
@@ -104,4 +108,7 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet",
         with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     df = (reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
           .schema(with_corrupt).csv(path))
-    return df.withColumn("malformed", F.col(CORRUPT_COLUMN).isNotNull())
+    flag = F.col(CORRUPT_COLUMN).isNotNull()
+    for c in required or []:
+        flag = flag | F.col(c).isNull()
+    return df.withColumn("malformed", flag)
