@@ -12,11 +12,11 @@ from lumenstat.operators.markets import (activity_duration, unit_price_profile,
 from lumenstat.operators.product import (active_users, sessionize, ordered_funnel, cohort_retention,
                                          customer_base, revenue_metrics, user_periods)
 from lumenstat.operators.stats import (mean_test, rank_test, proportion_test, proportion_test_from_counts,
-                                       wilson_interval, independence_test, goodness_of_fit, adjust_pvalues)
+                                       wilson_interval, independence_test, t_test_from_moments, goodness_of_fit, adjust_pvalues)
 from lumenstat.operators.experiments import (assign_arms, hash_bucket, split_multi_arm, experiment_checks,
                                              experiment_design, experiment_readout, units_per_arm)
 from lumenstat.operators.marts import expand_sets, rollup_sets, cube_sets, grouping_id_of
-from lumenstat.operators.ranks import exact_quantiles, value_ranks, mid_ranks, distinct_counts
+from lumenstat.operators.ranks import exact_quantiles, grouped_medians, value_ranks, mid_ranks, distinct_counts
 from lumenstat.operators.graph import follow_chains
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -118,32 +118,35 @@ def correlate(df: DataFrame, pairs: Sequence[tuple[str, str]], method: str = "bo
               by: Sequence[str] | None = None) -> DataFrame:
     """Pearson and/or Spearman correlation per pair on pairwise-complete rows.
 
-    Spearman is the Pearson correlation of mid-ranks. Ranks come from
-    :func:`lumenstat.operators.ranks.mid_ranks` (distributed, exact) and are
-    joined back to the rows by value. One row per (group, pair): x, y, n,
-    pearson, spearman.
+    Spearman is the Pearson correlation of mid-ranks. All pairs are stacked
+    into one table keyed by (x, y) names, so one aggregation gives every
+    Pearson coefficient and one run of the distributed rank helper
+    (:func:`lumenstat.operators.ranks.mid_ranks`, exact) ranks every column;
+    ranks are joined back to the rows by value. One row per (group, pair):
+    x, y, n, pearson, spearman.
     """
     by = as_list(by)
-    outs = []
-    for x, y in pairs:
-        rows = df.select(*by, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
-            .where(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
-        stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), pearson(F.col("x"), F.col("y")).alias("pearson"))
-        if method in ("both", "spearman"):
-            rx = mid_ranks(distinct_counts(rows, "x", by), "x", "cnt", by).select(*by, "x", F.col("mid_rank").alias("rx"))
-            ry = mid_ranks(distinct_counts(rows, "y", by), "y", "cnt", by).select(*by, "y", F.col("mid_rank").alias("ry"))
-            ranked = join_null_safe(join_null_safe(rows, rx, by + ["x"]), ry, by + ["y"])
-            sp = ranked.groupBy(*by).agg(pearson(F.col("rx"), F.col("ry")).alias("spearman"))
-            stats = join_null_safe(stats, sp, by, "left")
-        else:
-            stats = stats.withColumn("spearman", F.lit(None).cast("double"))
-        if method == "spearman":
-            stats = stats.withColumn("pearson", F.lit(None).cast("double"))
-        outs.append(stats.select(*by, F.lit(x).alias("x"), F.lit(y).alias("y"), "n", "pearson", "spearman"))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+    stacked = [F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.col(x).cast("double").alias("__xv"),
+                        F.col(y).cast("double").alias("__yv")) for x, y in pairs]
+    rows = (df.select(*by, F.explode(F.array(*stacked)).alias("__p")).select(*by, "__p.*")
+            .where(F.col("__xv").isNotNull() & F.col("__yv").isNotNull() & ~F.isnan("__xv") & ~F.isnan("__yv")))
+    keys = by + ["x", "y"]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), pearson(F.col("__xv"), F.col("__yv")).alias("pearson"))
+    if method in ("both", "spearman"):
+        sides = rows.select(*keys, F.explode(F.array(
+            F.struct(F.lit("x").alias("__side"), F.col("__xv").alias("__v")),
+            F.struct(F.lit("y").alias("__side"), F.col("__yv").alias("__v")))).alias("__s")).select(*keys, "__s.*")
+        ranks = mid_ranks(distinct_counts(sides, "__v", keys + ["__side"]), "__v", "cnt", keys + ["__side"])
+        rx = ranks.where(F.col("__side") == "x").select(*keys, F.col("__v").alias("__xv"), F.col("mid_rank").alias("rx"))
+        ry = ranks.where(F.col("__side") == "y").select(*keys, F.col("__v").alias("__yv"), F.col("mid_rank").alias("ry"))
+        ranked = join_null_safe(join_null_safe(rows, rx, keys + ["__xv"]), ry, keys + ["__yv"])
+        sp = ranked.groupBy(*keys).agg(pearson(F.col("rx"), F.col("ry")).alias("spearman"))
+        stats = join_null_safe(stats, sp, keys, "left")
+    else:
+        stats = stats.withColumn("spearman", F.lit(None).cast("double"))
+    if method == "spearman":
+        stats = stats.withColumn("pearson", F.lit(None).cast("double"))
+    return stats.select(*by, "x", "y", "n", "pearson", "spearman")
 
 
 def compare_segments(df: DataFrame, user: str, segment: str, metrics: Mapping[str, Column],

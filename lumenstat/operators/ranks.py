@@ -18,7 +18,7 @@ task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,3 +111,23 @@ def mid_ranks(counts: DataFrame, value: str, count_col: str = "cnt",
     """Distinct values with their 1-based mid-rank (ties share the mean rank)."""
     ranked = value_ranks(counts, value, count_col, by, buckets)
     return ranked.withColumn("mid_rank", F.col("below") + (F.col(count_col) + 1) / F.lit(2.0))
+
+
+def grouped_medians(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = (),
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact medians of several columns per group, ranked in one pass.
+
+    ``columns`` maps an output name to a source column. The columns are
+    unpivoted to (measure, value) and ranked together with the measure as one
+    more grouping key, so the rank pipeline runs once however many medians
+    are asked for; a small pivot over one row per (group, measure) turns them
+    back into columns. One row per group with any non-NULL value; a measure
+    without values in a group is NULL there.
+    """
+    by = as_list(by)
+    pairs = [F.struct(F.lit(name).alias("__measure"), F.col(src).cast("double").alias("__value"))
+             for name, src in columns.items()]
+    long = df.select(*by, F.explode(F.array(*pairs)).alias("__p")).select(*by, "__p.*")
+    med = exact_quantiles(long, "__value", [0.5], ["__median"], by + ["__measure"], buckets)
+    return med.groupBy(*by).agg(*[F.max(F.when(F.col("__measure") == name, F.col("__median"))).alias(name)
+                                  for name in columns])

@@ -11,7 +11,7 @@ from lumenstat.operators import (activity_duration, correlate, describe, filter_
                                  impute, missing_profile, seasonality, unit_price_profile)
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
 from lumenstat.operators.marts import expand_sets, rollup_sets
-from lumenstat.operators.ranks import exact_quantiles
+from lumenstat.operators.ranks import grouped_medians
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart, write_table
 
@@ -151,9 +151,8 @@ def listings_market_mart(spark: SparkSession, base: str, out: str | None = None)
     keys = dims + ["grouping_id"]
     counts = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("ads"), safe_div(F.count("days_active"), F.count(F.lit(1))).alias("share_closed"))
-    med_days = exact_quantiles(rows, "days_active", [0.5], ["median_days"], keys)
-    med_ppm = exact_quantiles(rows, "__ppm", [0.5], ["median_ppm"], keys)
-    mart = join_null_safe(join_null_safe(counts, med_days, keys, "left"), med_ppm, keys, "left")
+    medians = grouped_medians(rows, {"median_days": "days_active", "median_ppm": "__ppm"}, keys)
+    mart = join_null_safe(counts, medians, keys, "left")
     mart = mart.select("area_kind", "period", F.col("grouping_id").cast("int").alias("grouping_id"),
                        "ads", "share_closed", "median_days", "median_ppm")
     path = out or job_location(spark, "listings_market_mart", base)
