@@ -10,7 +10,8 @@ from lumenstat.operators.markets import (activity_duration, unit_price_profile,
                                          opportunity_rank, typical_investment, completeness_by_size,
                                          payer_share, purchase_profile, zscore)
 from lumenstat.operators.product import (active_users, sessionize, ordered_funnel, cohort_retention,
-                                         customer_base, revenue_metrics, user_periods)
+                                         customer_base, revenue_metrics, rolling_active_users,
+                                         user_periods)
 from lumenstat.operators.stats import (mean_test, rank_test, proportion_test, proportion_test_from_counts,
                                        wilson_interval, independence_test, t_test_from_moments, goodness_of_fit, adjust_pvalues)
 from lumenstat.operators.experiments import (assign_arms, hash_bucket, split_multi_arm, experiment_checks,

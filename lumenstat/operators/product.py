@@ -209,3 +209,29 @@ def revenue_metrics(df: DataFrame, user: str, ts: str, amount: Column, is_purcha
         safe_div(F.col("revenue"), F.col("active_users")).alias("arpu"),
         safe_div(F.col("revenue"), F.col("payers")).alias("arppu"),
         safe_div(F.sum("revenue").over(w), F.sum("__new").over(w)).alias("ltv"))
+
+
+def rolling_active_users(df: DataFrame, user: str, ts: str, window_days: int = 28) -> DataFrame:
+    """Per day with activity: users active that day (``dau``) and users active
+    on any of the ``window_days`` days ending that day (``rolling_users``).
+
+    Each distinct (user, day) covers the days from itself up to the day
+    before the user's next active day, at most ``window_days`` days ahead, so
+    a user's covered spans never overlap. Every span adds +1 at its start and
+    -1 after its end; the rolling count of a day is the running sum of those
+    steps. The per-user window runs over one row per active day and the
+    running sum over one row per calendar day, so nothing grows with the
+    number of events, and no row is copied per covered day.
+    """
+    days = df.where(F.col(user).isNotNull()).select(user, F.to_date(ts).alias("day")).distinct()
+    nxt = F.lead("day").over(Window.partitionBy(user).orderBy("day"))
+    limit = F.date_add(F.col("day"), window_days)
+    spans = days.select("day", F.least(F.coalesce(nxt, limit), limit).alias("__stop"))
+    steps = (spans.select(F.col("day").alias("__d"), F.lit(1).alias("__s"))
+             .unionByName(spans.select(F.col("__stop").alias("__d"), F.lit(-1).alias("__s")))
+             .groupBy("__d").agg(F.sum("__s").alias("__s")))
+    dau = days.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
+    running = steps.select(F.col("__d").alias("day"), F.sum("__s").over(
+        Window.orderBy("__d").rowsBetween(Window.unboundedPreceding, 0)).alias("rolling_users"))
+    return dau.join(running, on="day", how="inner").select(
+        "day", F.col("dau").cast("bigint"), F.col("rolling_users").cast("bigint"))

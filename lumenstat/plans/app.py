@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.functions.dates import micros_between, seconds_between, week_start
 from lumenstat.operators import (active_users, cohort_retention, customer_base, ordered_funnel,
-                                 revenue_metrics, sessionize)
+                                 revenue_metrics, rolling_active_users, sessionize)
 from lumenstat.operators.common import count_where, safe_div
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart
@@ -102,6 +102,23 @@ FROM p GROUP BY ALL
 """
 
 
+def app_stickiness(spark: SparkSession, base: str, window_days: int = 28) -> DataFrame:
+    """Per day with events: daily active users, users active in the trailing
+    ``window_days`` days including that day, and stickiness, their ratio
+    (DAU/MAU), a measure of how habitual use of the app is."""
+    daily = rolling_active_users(_events(spark, base), "user_id", "event_dt", window_days)
+    return daily.withColumn("stickiness", safe_div(F.col("dau"), F.col("rolling_users")))
+
+
+APP_STICKINESS_SQL = """
+WITH ud AS (SELECT DISTINCT user_id, CAST(event_dt AS DATE) AS day FROM app_events),
+d AS (SELECT day, count(*) AS dau FROM ud GROUP BY day)
+SELECT d.day, d.dau, count(DISTINCT u.user_id) AS rolling_users, d.dau / count(DISTINCT u.user_id) AS stickiness
+FROM d JOIN ud u ON u.day BETWEEN d.day - 27 AND d.day
+GROUP BY d.day, d.dau
+"""
+
+
 def app_active_users_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate daily active users (HyperLogLog++, relative standard
     deviation ``rsd``) for histories too large for exact distinct counts."""

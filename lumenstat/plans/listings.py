@@ -3,7 +3,7 @@ they stay on the market, seasonality, unit prices and the market dashboard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenstat.functions.text import locality_key, norm_label
@@ -133,19 +133,27 @@ FROM l GROUP BY locality_norm
 """
 
 
-def listings_market_mart(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Dashboard table by locality kind ('main' = the most frequent normalised
-    locality, else 'region') and publication month, with a subtotal per kind
-    and a grand total. Every statistic is computed afresh per level. Written
-    partitioned by period; a rerun replaces only the periods it supplies."""
+def _kind_month_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Ads with their locality kind ('main' = the most frequent normalised
+    locality, else 'region'), publication month, days active and price per
+    square metre (NULL without a positive price and area). The most frequent
+    locality is one row, found by an aggregate and broadcast."""
     ads = _listings(spark, base).withColumn("__loc", norm_label("locality"))
     top = (ads.where(F.col("__loc").isNotNull()).groupBy("__loc").agg(F.count(F.lit(1)).alias("__n"))
            .orderBy(F.col("__n").desc(), F.col("__loc").asc()).limit(1).select(F.col("__loc").alias("__top")))
-    ads = ads.join(F.broadcast(top), on=F.lit(True), how="left").select(
+    return ads.join(F.broadcast(top), on=F.lit(True), how="left").select(
         F.when(F.col("__loc") == F.col("__top"), F.lit("main")).otherwise(F.lit("region")).alias("area_kind"),
         F.trunc(F.to_date("published_at"), "month").alias("period"), "days_active",
         F.when((F.col("last_price") > 0) & (F.col("total_area") > 0),
                F.col("last_price") / F.col("total_area")).alias("__ppm"))
+
+
+def listings_market_mart(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Dashboard table by locality kind ('main' = the most frequent normalised
+    locality, else 'region') and publication month, with a subtotal per kind
+    and a grand total. Every statistic is computed afresh per level. Written
+    partitioned by period; a rerun replaces only the periods it supplies."""
+    ads = _kind_month_ads(spark, base)
     dims = ["area_kind", "period"]
     rows = expand_sets(ads, dims, rollup_sets(dims), ["days_active", "__ppm"])
     keys = dims + ["grouping_id"]
@@ -173,6 +181,35 @@ FROM a GROUP BY ROLLUP (area_kind, period)
 """
 
 
+def listings_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly price trend per locality kind: ads with a price per square
+    metre, their median price per square metre, and that median as an index
+    on the kind's first month with such ads (= 100), the trend line of the
+    market dashboard."""
+    ads = _kind_month_ads(spark, base).where(F.col("__ppm").isNotNull())
+    keys = ["area_kind", "period"]
+    counts = ads.groupBy(*keys).agg(F.count(F.lit(1)).alias("ads"))
+    medians = grouped_medians(ads, {"median_ppm": "__ppm"}, keys)
+    out = counts.join(medians, on=keys, how="inner")
+    first = F.first("median_ppm").over(Window.partitionBy("area_kind").orderBy("period"))
+    return out.select(*keys, F.col("ads").cast("bigint"), "median_ppm",
+                      (F.lit(100.0) * safe_div(F.col("median_ppm"), first)).alias("price_index"))
+
+
+LISTINGS_PRICE_INDEX_SQL = f"""
+WITH l AS (SELECT *, {_LOCALITY_LABEL_SQL} AS loc FROM (SELECT DISTINCT * FROM listings)),
+top AS (SELECT loc FROM l WHERE loc IS NOT NULL GROUP BY loc ORDER BY count(*) DESC, loc LIMIT 1),
+a AS (SELECT CASE WHEN l.loc = (SELECT loc FROM top) THEN 'main' ELSE 'region' END AS area_kind,
+             CAST(date_trunc('month', published_at) AS DATE) AS period, last_price / total_area AS ppm
+      FROM l WHERE last_price > 0 AND total_area > 0),
+m AS (SELECT area_kind, period, count(*) AS ads, quantile_cont(ppm, 0.5) AS median_ppm FROM a GROUP BY ALL)
+SELECT area_kind, period, ads, median_ppm,
+       100 * median_ppm / nullif(first_value(median_ppm) OVER (PARTITION BY area_kind ORDER BY period), 0)
+         AS price_index
+FROM m
+"""
+
+
 def listings_missing_profile(spark: SparkSession, base: str) -> DataFrame:
     """Count and share of missing values (NULL, NaN, blank text) for every
     listings column, over all rows including repeats."""

@@ -4,10 +4,10 @@ and the dashboard mart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumenstat.functions.dates import days_between, iso_weekday, week_start
+from lumenstat.functions.dates import days_between, iso_weekday, month_start, periods_between, week_start
 from lumenstat.operators import (audience_overlap, compare_segments, demand_dynamics, join_audit, popularity,
                                  rank_test)
 from lumenstat.operators.common import safe_div
@@ -321,3 +321,52 @@ def weekly_sales(facts: DataFrame) -> DataFrame:
     return facts.groupBy("week", "event_type", "device").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("tickets_count").cast("bigint").alias("tickets"),
         F.sum("revenue").alias("revenue"), F.count_distinct("user_id").alias("buyers"))
+
+
+def ticket_cohort_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue of buyer cohorts: per month of a buyer's first rouble order
+    (cohort) and months since it (age): cohort buyers, buyers ordering at that
+    age, the revenue of that age and the cumulative revenue per cohort buyer
+    (realised lifetime value). Every age from 0 to the last month of data is
+    present, 0 when nobody ordered.
+
+    Orders are reduced to one row per (buyer, month) before anything else, so
+    a reseller with thousands of orders is a handful of rows; the age grid is
+    built per cohort from its size row and the one-row last month."""
+    orders = _orders(spark, base).where(F.col("currency_code") == "rub")
+    per_month = orders.groupBy("user_id", month_start("created_ts").alias("month")).agg(
+        F.sum("revenue").alias("revenue"))
+    first = per_month.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    cells = per_month.join(first, on="user_id", how="inner").groupBy(
+        "cohort", periods_between(F.col("cohort"), F.col("month"), "month").cast("int").alias("age")).agg(
+        F.count(F.lit(1)).alias("active_buyers"), F.sum("revenue").alias("revenue"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_buyers"))
+    last = per_month.agg(F.max("month").alias("__last"))
+    grid = sizes.join(F.broadcast(last), on=F.lit(True)).select(
+        "cohort", "cohort_buyers",
+        F.explode(F.sequence(F.lit(0), periods_between(F.col("cohort"), F.col("__last"), "month").cast("int")))
+        .alias("age"))
+    out = grid.join(cells, on=["cohort", "age"], how="left").fillna({"active_buyers": 0, "revenue": 0.0})
+    to_date = Window.partitionBy("cohort").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    return out.select(
+        "cohort", F.col("age").cast("int"), F.col("cohort_buyers").cast("bigint"),
+        F.col("active_buyers").cast("bigint"), "revenue",
+        safe_div(F.sum("revenue").over(to_date), F.col("cohort_buyers")).alias("cum_revenue_per_buyer"))
+
+
+TICKET_COHORT_REVENUE_SQL = """
+WITH um AS (SELECT user_id, CAST(date_trunc('month', created_ts) AS DATE) AS month, sum(revenue) AS revenue
+            FROM (SELECT DISTINCT * FROM ticket_orders) WHERE currency_code = 'rub' GROUP BY ALL),
+f AS (SELECT user_id, min(month) AS cohort FROM um GROUP BY ALL),
+sz AS (SELECT cohort, count(*) AS cohort_buyers FROM f GROUP BY ALL),
+c AS (SELECT f.cohort, CAST(date_diff('month', f.cohort, um.month) AS INTEGER) AS age, count(*) AS active_buyers,
+             sum(um.revenue) AS revenue
+      FROM um JOIN f USING (user_id) GROUP BY ALL),
+g AS (SELECT cohort, cohort_buyers, CAST(unnest(range(0, date_diff('month', cohort, last) + 1)) AS INTEGER) AS age
+      FROM sz, (SELECT max(month) AS last FROM um) m)
+SELECT g.cohort, g.age, g.cohort_buyers, coalesce(c.active_buyers, 0) AS active_buyers,
+       coalesce(c.revenue, 0) AS revenue,
+       sum(coalesce(c.revenue, 0)) OVER (PARTITION BY g.cohort ORDER BY g.age) / g.cohort_buyers
+         AS cum_revenue_per_buyer
+FROM g LEFT JOIN c ON c.cohort = g.cohort AND c.age = g.age
+"""
