@@ -2,7 +2,10 @@
 
 Each micro-batch appends its new orders to a staging table partitioned by
 (day, batch id) and then recomputes and replaces only the days it touched
-in the output table. Both writes replace exactly the partitions of that
+in the output table. The touched days are read back from the batch's own
+staging partition and semi-joined to the staging table, so partition
+pruning limits the recomputation to those days without a round trip
+through the Spark driver. Both writes replace exactly the partitions of that
 batch, so replaying a batch after a failure rewrites the same files: no
 loss, no doubles. Distinct buyers stay exact because each touched day is
 recomputed from its staged orders.
@@ -46,10 +49,9 @@ def upsert_batch(staging: str, out: str):
         rows = batch.select("order_id", "user_id", "device", "tickets_count", "revenue",
                             F.to_date("created_ts").alias("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
         write_table(rows, staging, ["day", "batch_id"])
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        if not days:
-            return
-        staged = spark.read.schema(STAGED_SCHEMA).parquet(staging).where(F.col("day").isin(days))
+        all_staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
+        touched = all_staged.where(F.col("batch_id") == batch_id).select("day").distinct()
+        staged = all_staged.join(touched, on="day", how="left_semi")
         write_table(daily_revenue(staged).select("device", "orders", "tickets", "revenue", "buyers", "day"),
                     out, ["day"])
     return write
