@@ -64,8 +64,7 @@ FROM s, n, k
 def epic_item_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per epic item: purchases, share of purchases, buyers, share of buyers,
     mean amount, mean days between a buyer's repeats, zero-amount purchases."""
-    return purchase_profile(_purchases(spark, base), "player_id", "item_code", "bought_at", "amount",
-                            "transaction_id")
+    return purchase_profile(_purchases(spark, base), "player_id", "item_code", "bought_at", "amount")
 
 
 EPIC_ITEM_PROFILE_SQL = """
