@@ -5,7 +5,7 @@ from lumenstat.operators.prep import (coerce_types, normalize_labels, deduplicat
 from lumenstat.operators.joins import enrich, join_audit, attach_aggregates, filter_by_activity
 from lumenstat.operators.explore import (describe, category_share, histogram, crosstab, correlate,
                                          compare_segments, top_k, popularity, audience_overlap, pearson)
-from lumenstat.operators.trends import demand_dynamics, seasonality
+from lumenstat.operators.trends import days_since_previous, demand_dynamics, seasonality
 from lumenstat.operators.markets import (activity_duration, unit_price_profile, market_structure,
                                          opportunity_rank, typical_investment, completeness_by_size,
                                          payer_share, purchase_profile, zscore)
