@@ -150,6 +150,27 @@ FROM s
 """
 
 
+def venue_bill_by_district(spark: SparkSession, base: str) -> DataFrame:
+    """Spread of the average bill per district and category: venues with a
+    parsed bill and the quartiles of the bill midpoint, to read next to the
+    median bill of the market structure. Only pairs with a parsed bill appear."""
+    v = _venues(spark, base).where(F.col("bill_mid").isNotNull())
+    keys = ["district", "category_norm"]
+    counts = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("venues_with_bill"))
+    q = exact_quantiles(v, "bill_mid", [0.25, 0.5, 0.75], ["bill_q1", "bill_median", "bill_q3"], keys)
+    out = join_null_safe(counts, q, keys, "inner")
+    return out.select("district", F.col("category_norm").alias("category"),
+                      F.col("venues_with_bill").cast("bigint"), "bill_q1", "bill_median", "bill_q3")
+
+
+VENUE_BILL_BY_DISTRICT_SQL = _VENUES_SQL + """
+SELECT district, category_norm AS category, count(*) AS venues_with_bill,
+       quantile_cont(bill_mid, 0.25) AS bill_q1, quantile_cont(bill_mid, 0.5) AS bill_median,
+       quantile_cont(bill_mid, 0.75) AS bill_q3
+FROM v WHERE bill_mid IS NOT NULL GROUP BY district, category_norm
+"""
+
+
 def venue_opportunity_rank(spark: SparkSession, base: str, min_venues: int = 5) -> DataFrame:
     """Rank district-category niches with at least ``min_venues`` venues by
     -z(venues) + z(median bill) + z(mean rating): few competitors, a high
