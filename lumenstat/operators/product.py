@@ -120,33 +120,38 @@ def ordered_funnel(df: DataFrame, user: str, ts: str, event: str, steps: Sequenc
         .alias("overall_conversion"))
 
 
-def user_periods(df: DataFrame, user: str, ts: str, grain: str) -> DataFrame:
-    """Distinct (user, period) pairs with each user's first period."""
-    up = df.select(F.col(user).alias("user"), period_start(ts, grain).alias("period")).distinct()
-    first = up.groupBy("user").agg(F.min("period").alias("first_period"))
-    return up.join(first, on="user", how="inner")
+def user_periods(df: DataFrame, user: str, ts: str, grain: str, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct (user, period) pairs with each user's first period; ``by``
+    columns are attributes of the user (one value per user) carried along."""
+    by = as_list(by)
+    up = df.select(F.col(user).alias("user"), *by, period_start(ts, grain).alias("period")).distinct()
+    first = up.groupBy("user", *by).agg(F.min("period").alias("first_period"))
+    return join_null_safe(up, first, ["user"] + by, "inner")
 
 
 def cohort_retention(df: DataFrame, user: str, ts: str, grain: str = "month",
-                     horizon: int = 12) -> DataFrame:
+                     horizon: int = 12, by: Sequence[str] | None = None) -> DataFrame:
     """Share of each first-activity cohort active N periods later, N = 0..horizon.
 
     Cells whose period lies after the last period with activity are omitted;
-    observed empty cells are 0, and age 0 is 1. One row per (cohort, age):
-    cohort, age, cohort_users, active, retention.
+    observed empty cells are 0, and age 0 is 1. ``by`` splits cohorts by
+    attributes of the user (one value per user, NULL a group of its own).
+    One row per (by, cohort, age): by, cohort, age, cohort_users, active,
+    retention.
     """
-    up = user_periods(df, user, ts, grain).withColumn(
+    by = as_list(by)
+    up = user_periods(df, user, ts, grain, by).withColumn(
         "age", periods_between(F.col("first_period"), F.col("period"), grain))
-    cells = up.where(F.col("age") <= horizon).groupBy(F.col("first_period").alias("cohort"), "age") \
+    cells = up.where(F.col("age") <= horizon).groupBy(*by, F.col("first_period").alias("cohort"), "age") \
         .agg(F.count(F.lit(1)).alias("active"))
-    sizes = up.where(F.col("age") == 0).groupBy(F.col("first_period").alias("cohort")) \
+    sizes = up.where(F.col("age") == 0).groupBy(*by, F.col("first_period").alias("cohort")) \
         .agg(F.count(F.lit(1)).alias("cohort_users"))
     last = up.agg(F.max("period").alias("__last"))
     grid = sizes.join(F.broadcast(last), on=F.lit(True)).select(
-        "cohort", "cohort_users", "__last", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("age"))
+        *by, "cohort", "cohort_users", "__last", F.explode(F.sequence(F.lit(0), F.lit(horizon))).alias("age"))
     grid = grid.where(shift_period("cohort", grain, F.col("age")) <= F.col("__last")).drop("__last")
-    out = grid.join(cells, on=["cohort", "age"], how="left").fillna({"active": 0})
-    return out.select("cohort", F.col("age").cast("int").alias("age"),
+    out = join_null_safe(grid, cells, by + ["cohort", "age"], "left").fillna({"active": 0})
+    return out.select(*by, "cohort", F.col("age").cast("int").alias("age"),
                       F.col("cohort_users").cast("bigint").alias("cohort_users"),
                       F.col("active").cast("bigint").alias("active"),
                       safe_div(F.col("active"), F.col("cohort_users")).alias("retention"))

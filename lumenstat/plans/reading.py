@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenstat.operators import mean_test, rank_test
+from lumenstat.operators import cohort_retention, mean_test, rank_test
 from lumenstat.operators.common import safe_div
 from lumenstat.plans._sql import normal_upper_sql, t_upper_sql
 from lumenstat.sources import read_table
@@ -27,14 +27,20 @@ def reading_units(spark: SparkSession, base: str) -> DataFrame:
 
     Both parts are aggregations per user (the city through a count per
     (user, city) and ``min_by``), so no window over a user's sessions."""
-    s = read_table(spark, base, "reading_sessions").where(F.col("duration_ms") > 0) \
-        .withColumn("city_norm", _city("city"))
+    s = read_table(spark, base, "reading_sessions").where(F.col("duration_ms") > 0)
     hours = s.groupBy("user_id").agg((F.sum("duration_ms") / F.lit(MS_PER_HOUR)).alias("hours"))
-    per_city = s.groupBy("user_id", "city_norm").agg(F.count(F.lit(1)).alias("__n"))
-    city = per_city.groupBy("user_id").agg(F.min_by("city_norm", F.struct(
+    return hours.join(user_city(s), on="user_id", how="inner")
+
+
+def user_city(sessions: DataFrame) -> DataFrame:
+    """One row per user: the normalised city of most of the user's sessions
+    (ties to the alphabetically first, NULL last), by a count per (user,
+    city) and ``min_by``."""
+    per_city = sessions.withColumn("city_norm", _city("city")).groupBy("user_id", "city_norm") \
+        .agg(F.count(F.lit(1)).alias("__n"))
+    return per_city.groupBy("user_id").agg(F.min_by("city_norm", F.struct(
         (-F.col("__n")).alias("n"), F.col("city_norm").isNull().alias("nul"), F.col("city_norm").alias("c")))
         .alias("city"))
-    return hours.join(city, on="user_id", how="inner")
 
 
 _UNITS_SQL = """
@@ -108,3 +114,32 @@ SELECT lower(trim(city)) AS city, CAST(started_at AS DATE) AS day, count(DISTINC
        coalesce(sum(duration_ms) FILTER (WHERE duration_ms > 0), 0) / 3600000.0 / count(DISTINCT user_id) AS hours_per_user
 FROM reading_sessions GROUP BY ALL
 """
+
+
+def reading_weekly_retention(spark: SparkSession, base: str, horizon: int = 6) -> DataFrame:
+    """Weekly retention of reading-app users by the Monday week of their first
+    session and their city (the city of most of their sessions): cohort
+    users, users with a session N weeks later and the share, N = 0..horizon.
+    Weeks after the last week of data are left out."""
+    sessions = read_table(spark, base, "reading_sessions")
+    with_city = sessions.select("user_id", "started_at").join(user_city(sessions), on="user_id", how="inner")
+    return cohort_retention(with_city, "user_id", "started_at", "week", horizon, by=["city"])
+
+
+READING_WEEKLY_RETENTION_SQL = """
+WITH c AS (SELECT user_id, arg_min(city, (-n, city IS NULL, coalesce(city, ''))) AS city
+           FROM (SELECT user_id, lower(trim(city)) AS city, count(*) AS n FROM reading_sessions GROUP BY ALL)
+           GROUP BY user_id),
+u AS (SELECT DISTINCT s.user_id, c.city, CAST(date_trunc('week', s.started_at) AS DATE) AS w
+      FROM reading_sessions s JOIN c USING (user_id)),
+f AS (SELECT user_id, city, min(w) AS cohort FROM u GROUP BY ALL),
+a AS (SELECT f.city, f.cohort, CAST((u.w - f.cohort) / 7 AS INTEGER) AS age, count(*) AS active
+      FROM u JOIN f USING (user_id) GROUP BY ALL),
+sz AS (SELECT city, cohort, count(*) AS cohort_users FROM f GROUP BY ALL),
+g AS (SELECT sz.*, CAST(unnest(range(0, 7)) AS INTEGER) AS age FROM sz),
+last AS (SELECT max(w) AS lw FROM u)
+SELECT g.city, g.cohort, g.age, g.cohort_users, coalesce(a.active, 0) AS active,
+       coalesce(a.active, 0) / g.cohort_users AS retention
+FROM g LEFT JOIN a ON a.city IS NOT DISTINCT FROM g.city AND a.cohort = g.cohort AND a.age = g.age
+WHERE g.cohort + 7 * g.age <= (SELECT lw FROM last)
+"""
