@@ -3,7 +3,7 @@ market for promising places to open a new venue."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenstat.functions.text import contains_ci, norm_label
@@ -268,6 +268,36 @@ WHERE rank <= 20
 """
 
 
+def venue_chain_districts(spark: SparkSession, base: str) -> DataFrame:
+    """Chain presence per district: for every chain (normalised name of chain
+    venues) and district it is in, its venues there, the district's venues,
+    its share of them, and the chain's rank in the district by venues (equal
+    counts share a rank). A chain with a large share dominates that district.
+
+    Both counts are aggregations and the district totals are joined to the
+    chain counts, one row per district; the rank is a window per district
+    over its chains."""
+    v = _venues(spark, base)
+    per_district = v.groupBy("district").agg(F.count(F.lit(1)).alias("district_venues"))
+    chains = v.where(F.col("chain") == 1).withColumn("chain_name", norm_label("name")) \
+        .groupBy("chain_name", "district").agg(F.count(F.lit(1)).alias("chain_venues"))
+    out = join_null_safe(chains, per_district, ["district"], "inner")
+    rank = F.rank().over(Window.partitionBy("district").orderBy(F.col("chain_venues").desc()))
+    return out.select("chain_name", "district", F.col("chain_venues").cast("bigint"),
+                      F.col("district_venues").cast("bigint"),
+                      safe_div(F.col("chain_venues"), F.col("district_venues")).alias("district_share"),
+                      rank.cast("int").alias("rank_in_district"))
+
+
+VENUE_CHAIN_DISTRICTS_SQL = _VENUES_SQL + """
+, d AS (SELECT district, count(*) AS district_venues FROM v GROUP BY district),
+c AS (SELECT name_norm AS chain_name, district, count(*) AS chain_venues FROM v WHERE chain = 1 GROUP BY ALL)
+SELECT c.chain_name, c.district, c.chain_venues, d.district_venues, c.chain_venues / d.district_venues AS district_share,
+       CAST(rank() OVER (PARTITION BY c.district ORDER BY c.chain_venues DESC) AS INTEGER) AS rank_in_district
+FROM c JOIN d ON c.district IS NOT DISTINCT FROM d.district
+"""
+
+
 def venue_round_the_clock(spark: SparkSession, base: str) -> DataFrame:
     """Share of venues open around the clock per district and category."""
     v = _venues(spark, base).withColumn("__rtc", contains_ci("hours", ROUND_THE_CLOCK))
