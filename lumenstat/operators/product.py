@@ -51,13 +51,16 @@ def sessionize(df: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
     ``extra`` aggregates. A pause strictly longer than ``gap_seconds`` starts
     a new session; events with equal timestamps share one.
 
-    Events are cut into (user, hour) slices. Inside a slice a window finds
-    pauses; a second window over one row per (user, hour) carries the open
-    session across slice borders. Only the slice table is windowed per user,
-    so the work for one heavy user is spread over its hours.
+    Events are reduced to distinct (user, timestamp) stamps, so repeats at
+    one instant collapse before any sort, and the stamps are cut into (user,
+    hour) slices. Inside a slice a window finds pauses; a second window over
+    one row per (user, hour) carries the open session across slice borders.
+    Only the slice table is windowed per user, so the work for one heavy user
+    is spread over its hours. Each event then takes its stamp's session
+    start by a join, and ``extra`` aggregates run over the events.
     """
     gap = F.lit(int(gap_seconds * 1_000_000))
-    ev = df.withColumn("__slice", hour_start(ts))
+    ev = df.select(user, ts).distinct().withColumn("__slice", hour_start(ts))
     w_in = Window.partitionBy(user, "__slice").orderBy(ts)
     ev = ev.withColumn("__prev", F.lag(ts).over(w_in))
     ev = ev.withColumn("__start_in", F.when(F.col("__prev").isNotNull()
@@ -75,8 +78,9 @@ def sessionize(df: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
         w_user.rowsBetween(Window.unboundedPreceding, -1)))
     slices = slices.select(user, "__slice", F.when(F.col("__first_starts"), F.col("__first"))
                            .otherwise(F.col("__carried")).alias("__entry"))
-    tagged = ev.join(slices, on=[user, "__slice"], how="inner").withColumn(
-        "session_start", F.coalesce("__run_start", "__entry"))
+    stamps = join_null_safe(ev, slices, [user, "__slice"], "inner").select(
+        user, ts, F.coalesce("__run_start", "__entry").alias("session_start"))
+    tagged = join_null_safe(df, stamps, [user, ts], "inner")
     aggs = [F.min(ts).alias("__s"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("events")]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     out = tagged.groupBy(user, "session_start").agg(*aggs).drop("__s")
