@@ -370,3 +370,54 @@ SELECT g.cohort, g.age, g.cohort_buyers, coalesce(c.active_buyers, 0) AS active_
          AS cum_revenue_per_buyer
 FROM g LEFT JOIN c ON c.cohort = g.cohort AND c.age = g.age
 """
+
+
+REPEAT_HORIZONS = (7, 30, 90)
+
+
+def ticket_second_order_curve(spark: SparkSession, base: str) -> DataFrame:
+    """How soon buyers come back: per device and event type of a buyer's first
+    rouble order (NULL event type for an unknown show), buyers and the share
+    who placed a second rouble order within 7, 30 and 90 days of the first.
+
+    Orders are ordered by time, then order id. The first order is a
+    ``min_by`` per buyer; the second is the earliest later order, found by
+    joining orders to that one row per buyer and aggregating, so a reseller
+    with thousands of orders needs no per-buyer window."""
+    shows = read_table(spark, base, "shows").select("show_id", "event_type")
+    orders = (_orders(spark, base).where(F.col("currency_code") == "rub")
+              .join(shows, on="show_id", how="left")
+              .select("user_id", "order_id", "created_ts", "device_norm", "event_type"))
+    first = orders.groupBy("user_id").agg(F.min_by(
+        F.struct("device_norm", "event_type", "created_ts", "order_id"),
+        F.struct("created_ts", "order_id")).alias("__f")).select(
+        "user_id", F.col("__f.device_norm").alias("first_device"), F.col("__f.event_type").alias("first_event_type"),
+        F.col("__f.created_ts").alias("__t1"), F.col("__f.order_id").alias("__id1"))
+    later = (orders.join(first.select("user_id", "__t1", "__id1"), on="user_id", how="inner")
+             .where((F.col("created_ts") > F.col("__t1"))
+                    | ((F.col("created_ts") == F.col("__t1")) & (F.col("order_id") > F.col("__id1"))))
+             .groupBy("user_id").agg(F.min("created_ts").alias("__t2")))
+    buyers = first.join(later, on="user_id", how="left").withColumn("__days", days_between("__t1", "__t2"))
+    n = F.count(F.lit(1))
+    return buyers.groupBy("first_device", "first_event_type").agg(
+        n.alias("buyers"),
+        *[safe_div(F.count_if(F.col("__days") <= d), n).alias(f"share_{d}d") for d in REPEAT_HORIZONS])
+
+
+TICKET_SECOND_ORDER_CURVE_SQL = """
+WITH o AS (SELECT o.user_id, o.order_id, o.created_ts, lower(trim(o.device)) AS dev, s.event_type
+           FROM (SELECT DISTINCT * FROM ticket_orders) o LEFT JOIN shows s USING (show_id)
+           WHERE o.currency_code = 'rub'),
+f AS (SELECT user_id, arg_min({'d': dev, 'e': event_type, 't': created_ts, 'i': order_id}, (created_ts, order_id)) AS r
+      FROM o GROUP BY user_id),
+s2 AS (SELECT f.user_id, min(o.created_ts) AS t2 FROM f JOIN o ON o.user_id = f.user_id
+         AND (o.created_ts > f.r.t OR (o.created_ts = f.r.t AND o.order_id > f.r.i)) GROUP BY f.user_id),
+u AS (SELECT f.r.d AS first_device, f.r.e AS first_event_type,
+             (epoch_us(s2.t2) - epoch_us(f.r.t)) / 86400000000.0 AS days
+      FROM f LEFT JOIN s2 USING (user_id))
+SELECT first_device, first_event_type, count(*) AS buyers,
+       count(*) FILTER (WHERE days <= 7) / count(*) AS share_7d,
+       count(*) FILTER (WHERE days <= 30) / count(*) AS share_30d,
+       count(*) FILTER (WHERE days <= 90) / count(*) AS share_90d
+FROM u GROUP BY ALL
+"""
