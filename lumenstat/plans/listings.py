@@ -11,7 +11,7 @@ from lumenstat.operators import (activity_duration, correlate, describe, filter_
                                  impute, missing_profile, seasonality, unit_price_profile)
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
 from lumenstat.operators.marts import expand_sets, rollup_sets
-from lumenstat.operators.ranks import grouped_medians
+from lumenstat.operators.ranks import exact_quantiles, grouped_medians
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart, write_table
 
@@ -210,6 +210,45 @@ FROM m
 """
 
 
+def listings_time_to_sell_by_price_band(spark: SparkSession, base: str) -> DataFrame:
+    """Do overpriced ads sit longer? Within each locality kind, ads are put in
+    quartile bands of price per square metre (Q1 cheapest; edges are the
+    kind's exact interpolated quartiles, each edge in the lower band; ads
+    without a price per metre in 'no_price'). Per band: ads, closed ads
+    (days_active known), share closed and the median days active of closed
+    ads. The quartile edges are one row per kind, joined to the ads."""
+    ads = _kind_month_ads(spark, base)
+    edges = exact_quantiles(ads, "__ppm", [0.25, 0.5, 0.75], ["__q1", "__q2", "__q3"], ["area_kind"])
+    ppm = F.col("__ppm")
+    band = (F.when(ppm.isNull(), F.lit("no_price")).when(ppm <= F.col("__q1"), F.lit("Q1"))
+            .when(ppm <= F.col("__q2"), F.lit("Q2")).when(ppm <= F.col("__q3"), F.lit("Q3")).otherwise(F.lit("Q4")))
+    banded = ads.join(edges, on="area_kind", how="left").select("area_kind", band.alias("price_band"), "days_active")
+    keys = ["area_kind", "price_band"]
+    counts = banded.groupBy(*keys).agg(F.count(F.lit(1)).alias("ads"), F.count("days_active").alias("closed"))
+    medians = grouped_medians(banded, {"median_days_closed": "days_active"}, keys)
+    return counts.join(medians, on=keys, how="left").select(
+        *keys, F.col("ads").cast("bigint"), F.col("closed").cast("bigint"),
+        safe_div(F.col("closed"), F.col("ads")).alias("share_closed"), "median_days_closed")
+
+
+LISTINGS_TIME_TO_SELL_BY_PRICE_BAND_SQL = f"""
+WITH l AS (SELECT *, {_LOCALITY_LABEL_SQL} AS loc FROM (SELECT DISTINCT * FROM listings)),
+top AS (SELECT loc FROM l WHERE loc IS NOT NULL GROUP BY loc ORDER BY count(*) DESC, loc LIMIT 1),
+a AS (SELECT CASE WHEN l.loc = (SELECT loc FROM top) THEN 'main' ELSE 'region' END AS area_kind, days_active,
+             CASE WHEN last_price > 0 AND total_area > 0 THEN last_price / total_area END AS ppm
+      FROM l),
+e AS (SELECT area_kind, quantile_cont(ppm, 0.25) AS q1, quantile_cont(ppm, 0.5) AS q2,
+             quantile_cont(ppm, 0.75) AS q3 FROM a GROUP BY area_kind),
+b AS (SELECT a.area_kind, days_active,
+             CASE WHEN ppm IS NULL THEN 'no_price' WHEN ppm <= q1 THEN 'Q1' WHEN ppm <= q2 THEN 'Q2'
+                  WHEN ppm <= q3 THEN 'Q3' ELSE 'Q4' END AS price_band
+      FROM a LEFT JOIN e USING (area_kind))
+SELECT area_kind, price_band, count(*) AS ads, count(days_active) AS closed, count(days_active) / count(*) AS share_closed,
+       quantile_cont(days_active, 0.5) AS median_days_closed
+FROM b GROUP BY ALL
+"""
+
+
 def listings_missing_profile(spark: SparkSession, base: str) -> DataFrame:
     """Count and share of missing values (NULL, NaN, blank text) for every
     listings column, over all rows including repeats."""
