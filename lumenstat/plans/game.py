@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenstat.operators import filter_by_activity, independence_test, purchase_profile
+from lumenstat.operators import filter_by_activity, independence_test, purchase_profile, sessionize
 from lumenstat.operators.common import count_where, safe_div
 from lumenstat.operators.ranks import exact_quantiles
 from lumenstat.sources import read_table
@@ -147,3 +147,36 @@ SELECT CAST(bought_at AS DATE) AS day, count(*) AS purchases,
        sum(amount) AS revenue
 FROM p CROSS JOIN f GROUP BY CAST(bought_at AS DATE)
 """
+
+
+BURST_GAP_SECONDS = 3600
+
+
+def game_purchase_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """How epic items are bought in runs: each player's purchases are cut
+    into bursts by pauses longer than an hour, and per race (purchases of
+    players missing from the player list are left out): buyers, bursts,
+    mean items and mean spend per burst, and the share of bursts with more
+    than one item. Bursts come from the slice-based sessionizer, so a player
+    with a huge share of purchases is spread over tasks."""
+    bursts = sessionize(_purchases(spark, base), "player_id", "bought_at", BURST_GAP_SECONDS,
+                        {"spend": F.sum("amount")})
+    players = read_table(spark, base, "players").select("player_id", "race")
+    return bursts.join(players, on="player_id", how="inner").groupBy("race").agg(
+        F.count_distinct("player_id").alias("buyers"), F.count(F.lit(1)).alias("bursts"),
+        F.avg("events").alias("items_per_burst"), F.avg("spend").alias("spend_per_burst"),
+        safe_div(count_where(F.col("events") > 1), F.count(F.lit(1))).alias("multi_item_share"))
+
+
+GAME_PURCHASE_SESSIONS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM game_purchases),
+g AS (SELECT *, CASE WHEN lag(bought_at) OVER w IS NULL
+                      OR epoch_us(bought_at) - epoch_us(lag(bought_at) OVER w) > 3600000000 THEN 1 ELSE 0 END AS brk
+      FROM p WINDOW w AS (PARTITION BY player_id ORDER BY bought_at, transaction_id)),
+n AS (SELECT *, sum(brk) OVER (PARTITION BY player_id ORDER BY bought_at, transaction_id
+                               ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+s AS (SELECT player_id, sid, count(*) AS items, sum(amount) AS spend FROM n GROUP BY ALL)
+SELECT pl.race, count(DISTINCT s.player_id) AS buyers, count(*) AS bursts, avg(items) AS items_per_burst,
+       avg(spend) AS spend_per_burst, count(*) FILTER (WHERE items > 1) / count(*) AS multi_item_share
+FROM s JOIN players pl USING (player_id) GROUP BY pl.race
+"""
