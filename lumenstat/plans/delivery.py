@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenstat.operators import cohort_retention
-from lumenstat.operators.common import count_where, safe_div
+from lumenstat.operators import cohort_retention, days_since_previous, exact_quantiles
+from lumenstat.operators.common import count_where, join_null_safe, safe_div
 from lumenstat.operators.marts import expand_sets, rollup_sets
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart
@@ -127,3 +127,41 @@ SELECT year, conference_id, topic, CAST(grouping(year, conference_id, topic) AS
        sum(views) AS views_total, avg(views) AS views_mean
 FROM t GROUP BY GROUPING SETS ((year), (year, conference_id), (topic))
 """
+
+
+def delivery_order_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """How often delivery customers reorder, per city (the customer's
+    nation; NULL when unknown): customers, orders, repeat orders (orders after
+    a customer's first), mean and median days since the customer's previous
+    order, and the share of repeat orders placed within 30 days. Orders
+    without a customer are left out.
+
+    Gaps come from one row per (customer, day), so a customer with a huge
+    share of the orders needs no window over all of them."""
+    orders = (read_table(spark, base, "orders").where(F.col("o_custkey").isNotNull())
+              .select(F.col("o_custkey").alias("customer"), F.to_date("o_orderdate").alias("day"), "o_orderkey"))
+    gaps = days_since_previous(orders, "customer", "day", "o_orderkey", "gap_days")
+    customer = read_table(spark, base, "customer").select("c_custkey", "c_nationkey")
+    nation = read_table(spark, base, "nation").select("n_nationkey", F.col("n_name").alias("city"))
+    cities = customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left") \
+        .select(F.col("c_custkey").alias("customer"), "city")
+    rows = gaps.join(cities, on="customer", how="left")
+    stats = rows.groupBy("city").agg(
+        F.count_distinct("customer").alias("customers"), F.count(F.lit(1)).alias("orders"),
+        F.count("gap_days").alias("repeat_orders"), F.avg("gap_days").alias("mean_gap_days"),
+        safe_div(count_where(F.col("gap_days") <= 30), F.count("gap_days")).alias("share_within_30d"))
+    med = exact_quantiles(rows, "gap_days", [0.5], ["median_gap_days"], ["city"])
+    return join_null_safe(stats, med, ["city"], "left").select(
+        "city", "customers", "orders", "repeat_orders", "mean_gap_days", "median_gap_days", "share_within_30d")
+
+
+DELIVERY_ORDER_GAPS_SQL = """
+WITH o AS (SELECT o_custkey AS c, CAST(o_orderdate AS DATE) AS day, o_orderkey FROM orders WHERE o_custkey IS NOT NULL),
+g AS (SELECT c, CAST(day - lag(day) OVER (PARTITION BY c ORDER BY day, o_orderkey) AS DOUBLE) AS gap FROM o),
+cc AS (SELECT cu.c_custkey AS c, n.n_name AS city FROM customer cu LEFT JOIN nation n ON n.n_nationkey = cu.c_nationkey),
+x AS (SELECT cc.city, g.c, g.gap FROM g LEFT JOIN cc USING (c))
+SELECT city, count(DISTINCT c) AS customers, count(*) AS orders, count(gap) AS repeat_orders,
+       avg(gap) AS mean_gap_days, quantile_cont(gap, 0.5) AS median_gap_days,
+       count(*) FILTER (WHERE gap <= 30) / nullif(count(gap), 0) AS share_within_30d
+FROM x GROUP BY city
+"""
