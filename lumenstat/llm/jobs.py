@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenstat.llm.bpe import bpe_decode, bpe_encode
+from lumenstat.llm.ngram_join import ngram_join
 from lumenstat.llm.quality import quality_rules
+from lumenstat.llm.token_counts import count_tokens
+from lumenstat.llm.topk import top_k
 from lumenstat.sources.tables import read_table
 
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -44,3 +48,19 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     coded = bpe_decode(bpe_encode(_documents(spark, base), path).drop("text"), path)
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def unigram_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of unigram tokens of each document, to plan training budgets."""
+    return count_tokens(_documents(spark, base), tokenizer_path(PIECES))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five best matches, by inner product, of every fiftieth embedding."""
+    return top_k(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Class and number of links of each document, where documents are linked
+    if their five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return ngram_join(_documents(spark, base), n=5, threshold=0.8)
