@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenstat.llm.bpe import bpe_decode, bpe_encode
+from lumenstat.llm.lm import score_texts
+from lumenstat.llm.mixing import mix_sources
 from lumenstat.llm.ngram_join import ngram_join
 from lumenstat.llm.quality import quality_rules
 from lumenstat.llm.token_counts import count_tokens
@@ -64,3 +66,21 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Class and number of links of each document, where documents are linked
     if their five-word shingles have a Jaccard similarity of 0.8 or more."""
     return ngram_join(_documents(spark, base), n=5, threshold=0.8)
+
+
+def _held_out(key: str = "doc_id"):
+    return F.crc32(F.col(key).cast("string")) % 5 == 1
+
+
+def document_likelihood(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of each document under a model of four fifths of them;
+    the others, chosen by a hash of their id, are held out."""
+    scored = score_texts(_documents(spark, base), ~_held_out())
+    return scored.select("doc_id", _held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def training_order(spark: SparkSession, base: str) -> DataFrame:
+    """Place of each document in a training order that mixes the sources."""
+    docs = read_table(spark, base, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).drop("text")

@@ -44,25 +44,24 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     texts). A text of fewer than ``n`` words has one n-gram, all its words;
     one without words has none."""
     words = split_words(texts)
-    keys = words.keys()[words.index]
-    size = words.lengths
-    # The words of a row beyond its last full n-gram begin none.
-    place = np.arange(len(keys)) - np.repeat(words.starts[:-1], size)
-    full = np.maximum(size - n + 1, (size > 0).astype(np.int64))
-    begins = np.flatnonzero(place < np.repeat(full, size))
-    rows = np.repeat(np.arange(len(size)), full)
-    ends = words.starts[1:][rows]
-    grams = np.zeros(len(begins), np.uint64)
+    size, starts = words.lengths, words.starts
+    # Zeros behind the last word let every place begin an n-gram.
+    keys = np.append(words.keys()[words.index], np.zeros(n, np.uint64))
+    total = np.zeros(len(keys) - n, np.uint64)
     for step in range(n):
-        at = begins + step
-        word = np.where(at < ends, keys[np.minimum(at, len(keys) - 1)] if len(keys) else 0, np.uint64(step + 1))
-        grams = mixed(grams * MIX + word.astype(np.uint64))
-    order = np.lexsort((grams, rows))
-    grams, rows = grams[order], rows[order]
-    first = np.ones(len(grams), bool)
-    first[1:] = (grams[1:] != grams[:-1]) | (rows[1:] != rows[:-1])
-    grams, rows = grams[first], rows[first]
-    return grams, np.searchsorted(rows, np.arange(len(size) + 1))
+        total = total * MIX + keys[step:len(total) + step]
+    grams = mixed(total)
+    full = size - n + 1
+    for row in np.flatnonzero((full < 1) & (size > 0)):
+        own = np.append(keys[starts[row]:starts[row + 1]], np.uint64(size[row]))
+        grams[starts[row]] = mixed(np.bitwise_xor.reduce(mixed(own * (MIX + np.arange(len(own), dtype=np.uint64) * 2)),
+                                                         keepdims=True))[0]
+    full = np.maximum(full, size > 0)
+    found = []
+    for start, count in zip(starts.tolist(), full.tolist()):
+        own = np.sort(grams[start:start + count])
+        found.append(own[np.append(True, own[1:] != own[:-1])] if count > 1 else own)
+    return np.concatenate([np.zeros(0, np.uint64), *found]), np.cumsum([0, *map(len, found)])
 
 
 def _signatures(grams: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
@@ -103,7 +102,7 @@ def _cells(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     as (pair, cell)."""
     bands = sets.select("id", F.posexplode("bands").alias("band", "hash"))
     leads = bands.groupBy("band", "hash").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    members = bands.join(leads.drop("n"), ["band", "hash"])
+    members = bands.join(leads.drop("n"), ["band", "hash"]).checkpoint()
     homes = members.groupBy("id").agg(F.min("lead").alias("home"))
     parts = homes.groupBy("home").agg(F.ceil(F.count("*") / CELL).alias("parts"))
     cells = homes.join(parts, "home").select(
@@ -142,9 +141,10 @@ def _similar(grams: list[np.ndarray], threshold: float, split: int) -> tuple[np.
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((count, count), np.float32)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for low in range(0, columns, COLUMNS):
         a, b = np.searchsorted(column, [low, low + COLUMNS])
-        has = np.zeros((count, COLUMNS), np.float32)
+        has = np.zeros((count, min(COLUMNS, columns - low)), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
         common += has @ has.T
     # Whole numbers below 2 ** 24, so the counts are exact.
