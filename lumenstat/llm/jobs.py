@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenstat.llm.bpe import bpe_decode, bpe_encode
+from lumenstat.llm.licenses import find_licenses
 from lumenstat.llm.lm import score_texts
 from lumenstat.llm.mixing import mix_sources
 from lumenstat.llm.ngram_join import ngram_join
+from lumenstat.llm.pii import find_personal_data
 from lumenstat.llm.quality import quality_rules
 from lumenstat.llm.token_counts import count_tokens
 from lumenstat.llm.topk import top_k
@@ -84,3 +86,37 @@ def training_order(spark: SparkSession, base: str) -> DataFrame:
     """Place of each document in a training order that mixes the sources."""
     docs = read_table(spark, base, "documents").select("doc_id", "source", "text")
     return mix_sources(docs).drop("text")
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices of each document: how many short standard phrases, where
+    the first and last stand, and the labels found."""
+    found = find_licenses(_documents(spark, base))
+    standard = F.filter("licenses", lambda x: x["base"])
+
+    def labels(notices):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda x: x["label"]))), ",")
+
+    starts = F.transform(standard, lambda x: x["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(standard).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(standard).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda x: x["score"])), F.lit(0.0)).alias("score"))
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Number and places of personal data in each document."""
+    found = find_personal_data(_documents(spark, base))
+    kinds = ("email", "ip", "card", "phone")
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number, kinds),
+        F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"))
