@@ -155,4 +155,8 @@ def quality_rules(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 
 def keep_good(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_rules` keeps, columns unchanged."""
-    return quality_rules(docs, text, prefix="_quality_", **options).where("_quality_kept").select(*docs.columns)
+    judged = quality_rules(docs, text, prefix="_quality_", **options)
+    # A filter on computed columns is pushed below them and repeats their whole
+    # expression at each mention. It stays above a column that numbers the rows.
+    judged = judged.select(*docs.columns, "_quality_kept", F.monotonically_increasing_id().alias("_quality_row"))
+    return judged.where(F.col("_quality_kept") & (F.col("_quality_row") >= 0)).select(*docs.columns)
