@@ -86,17 +86,14 @@ def histogram(df: DataFrame, col: str, bins: int = 20, lo: float | None = None,
 
 
 def crosstab(df: DataFrame, row: str, col: str, values: Mapping[str, Column] | None = None,
-             medians: Mapping[str, str] | None = None, count_name: str = "n",
-             broadcast_limit: int = 100_000) -> DataFrame:
+             medians: Mapping[str, str] | None = None, count_name: str = "n") -> DataFrame:
     """Two-way table in long form: every pair of a row value and a column value
     present, empty pairs included.
 
     Cells carry the row count, any extra aggregates in ``values`` and exact
     medians of the columns in ``medians``. The grid of pairs is the product of
     the distinct row values and the distinct non-NULL column values, which is
-    the size of the result itself. The column values are broadcast only when
-    their counted number is at most ``broadcast_limit``; beyond it Spark
-    builds the product as a distributed cartesian join.
+    the size of the result itself; Spark chooses how to build it.
     """
     aggs = [F.count(F.lit(1)).alias(count_name)]
     aggs += [expr.alias(name) for name, expr in (values or {}).items()]
@@ -106,8 +103,7 @@ def crosstab(df: DataFrame, row: str, col: str, values: Mapping[str, Column] | N
                                [row, col], "left")
     col_values = df.select(col).where(F.col(col).isNotNull()).distinct()
     rows = df.select(row).where(F.col(row).isNotNull()).distinct()
-    small = col_values.count() <= broadcast_limit
-    grid = rows.crossJoin(F.broadcast(col_values) if small else col_values)
+    grid = rows.crossJoin(col_values)
     out = join_null_safe(grid, cells, [row, col], "left")
     return out.fillna({count_name: 0})
 

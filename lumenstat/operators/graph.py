@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from lumenstat.session import checkpoint_root
 
 
-def follow_chains(owner: DataFrame, child: str = "company_id", parent: str = "owner_id",
-                  max_hops: int | None = None) -> DataFrame:
+def follow_chains(owner: DataFrame, child: str = "company_id", parent: str = "owner_id") -> DataFrame:
     """Ultimate owner, depth and cycle flag for every company with an owner.
 
     ``owner`` has one row per company (``child``) with its direct owner
@@ -33,7 +32,6 @@ def follow_chains(owner: DataFrame, child: str = "company_id", parent: str = "ow
     state = owner.select(F.col(child).alias("company_id"), F.col(parent).alias("__cur"),
                          F.lit(1).alias("depth"), F.array(F.col(child)).alias("__seen"))
     finished = []
-    hops = 0
     while True:
         step = state.join(edges, on="__cur", how="left")
         step = step.checkpoint()
@@ -47,8 +45,7 @@ def follow_chains(owner: DataFrame, child: str = "company_id", parent: str = "ow
         state = step.where(F.col("__next").isNotNull() & ~looped).select(
             "company_id", F.col("__next").alias("__cur"), (F.col("depth") + 1).alias("depth"),
             seen.alias("__seen"))
-        hops += 1
-        if state.isEmpty() or (max_hops is not None and hops >= max_hops):
+        if state.isEmpty():
             break
     out = finished[0]
     for f in finished[1:]:

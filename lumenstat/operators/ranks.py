@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.operators.common import as_list, join_null_safe
 
-DEFAULT_BUCKETS = 64
+LEAST_BUCKETS = 64
 
 
 def distinct_counts(df: DataFrame, value: str, by: Sequence[str] = (),
@@ -37,16 +37,17 @@ def distinct_counts(df: DataFrame, value: str, by: Sequence[str] = (),
 
 
 def value_ranks(counts: DataFrame, value: str, count_col: str = "cnt",
-                by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Exact rank offsets of distinct values.
 
     ``counts`` has one row per distinct (by, value) with its row count; other
     columns are carried along. The result adds ``below`` (rows of the group
     with a smaller value) and ``n`` (rows of the group). The 1-based mid-rank
-    of a value is
-    ``below + (cnt + 1) / 2``.
+    of a value is ``below + (cnt + 1) / 2``. A group is cut into ``buckets``
+    ranges, by default as many as there are shuffle partitions (64 at least).
     """
     by = as_list(by)
+    buckets = buckets or max(LEAST_BUCKETS, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
     splits = counts.groupBy(*by).agg(
         F.percentile_approx(F.col(value), probs, 10_000).alias("__splits"))
@@ -70,7 +71,7 @@ def value_ranks(counts: DataFrame, value: str, count_col: str = "cnt",
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, by: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group (NULLs ignored).
 
     Matches SQL ``percentile_cont``: for probability q over n values the
@@ -107,14 +108,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
 
 
 def mid_ranks(counts: DataFrame, value: str, count_col: str = "cnt",
-              by: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Distinct values with their 1-based mid-rank (ties share the mean rank)."""
     ranked = value_ranks(counts, value, count_col, by, buckets)
     return ranked.withColumn("mid_rank", F.col("below") + (F.col(count_col) + 1) / F.lit(2.0))
 
 
 def grouped_medians(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = (),
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact medians of several columns per group, ranked in one pass.
 
     ``columns`` maps an output name to a source column. The columns are

@@ -4,7 +4,7 @@ and the dashboard mart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenstat.functions.dates import days_between, iso_weekday, month_start, periods_between, week_start
@@ -21,10 +21,13 @@ SEPTEMBER = ("2025-09-01", "2025-10-01")
 OCTOBER = ("2025-10-01", "2025-11-01")
 
 
-def _orders(spark: SparkSession, base: str) -> DataFrame:
+def _orders(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
     """Distinct orders (rows equal in order_id are copies) with the device
-    trimmed and lower-cased."""
-    return (read_table(spark, base, "ticket_orders").dropDuplicates(["order_id"])
+    trimmed and lower-cased. The condition ``where`` is applied before copies
+    are removed, so it reaches the scan; copies agree on it."""
+    orders = read_table(spark, base, "ticket_orders")
+    orders = orders if where is None else orders.where(where)
+    return (orders.dropDuplicates(["order_id"])
             .withColumn("device_norm", F.lower(F.trim("device"))))
 
 
@@ -66,16 +69,17 @@ def ticket_join_audit(spark: SparkSession, base: str) -> DataFrame:
 TICKET_JOIN_AUDIT_SQL = join_audit_sql("ticket_orders", "shows", "show_id")
 
 
-def _rub_orders_with_shows(spark: SparkSession, base: str) -> DataFrame:
+def _rub_orders_with_shows(spark: SparkSession, base: str, when: Column | None = None) -> DataFrame:
     shows = read_table(spark, base, "shows").select("show_id", "event_type")
-    return _orders(spark, base).where(F.col("currency_code") == "rub").join(shows, on="show_id", how="inner")
+    roubles = F.col("currency_code") == "rub"
+    return _orders(spark, base, roubles if when is None else roubles & when).join(shows, on="show_id", how="inner")
 
 
 def ticket_autumn_demand(spark: SparkSession, base: str) -> DataFrame:
     """Daily autumn series per event type of rouble orders: orders, tickets
     and revenue for every day (0 when none), change on the previous day,
     7-day mean and running total of orders."""
-    facts = _rub_orders_with_shows(spark, base)
+    facts = _rub_orders_with_shows(spark, base, _between("created_ts", AUTUMN))
     series = demand_dynamics(
         facts, "created_ts",
         {"orders": F.count(F.lit(1)), "tickets": F.sum("tickets_count").cast("bigint"),
@@ -134,7 +138,7 @@ def ticket_device_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Per-user orders, tickets and revenue of mobile against desktop buyers
     (rouble orders), with the difference from mobile. A user counts under
     each device they ordered from."""
-    orders = _orders(spark, base).where(F.col("currency_code") == "rub")
+    orders = _orders(spark, base, F.col("currency_code") == "rub")
     res = compare_segments(orders, "user_id", "device_norm",
                            {"orders": F.count(F.lit(1)), "tickets": F.sum("tickets_count"),
                             "revenue": F.sum("revenue")}, "mobile")
@@ -160,10 +164,10 @@ def ticket_device_rank_test(spark: SparkSession, base: str) -> DataFrame:
     """Mann-Whitney test of whether desktop buyers spend more per user than
     mobile buyers (rouble orders); users with both devices are excluded and
     counted."""
-    orders = _orders(spark, base).where(F.col("currency_code") == "rub")
+    orders = _orders(spark, base, F.col("currency_code") == "rub")
     per_user = orders.groupBy("user_id").agg(
         F.count_distinct("device_norm").alias("__devices"), F.first("device_norm").alias("device"),
-        F.sum("revenue").alias("revenue"))
+        F.sum(F.col("revenue").cast("decimal(18,2)")).alias("revenue"))
     excluded = per_user.where(F.col("__devices") > 1).agg(F.count(F.lit(1)).alias("excluded"))
     single = per_user.where(F.col("__devices") == 1)
     res = rank_test(single, "device", "revenue", "mobile", "desktop", "greater")
@@ -172,7 +176,7 @@ def ticket_device_rank_test(spark: SparkSession, base: str) -> DataFrame:
 
 TICKET_DEVICE_RANK_TEST_SQL = f"""
 WITH u AS (SELECT user_id, count(DISTINCT device_norm) AS devices, any_value(device_norm) AS device,
-                  sum(revenue) AS revenue
+                  sum(CAST(revenue AS DECIMAL(18, 2))) AS revenue
            FROM {_ORDERS_SQL} WHERE currency_code = 'rub' GROUP BY user_id),
 x AS (SELECT * FROM u WHERE devices = 1 AND device IN ('mobile', 'desktop')),
 r AS (SELECT *, rank() OVER (ORDER BY revenue) + (count(*) OVER (PARTITION BY revenue) - 1) / 2 AS mr FROM x),
@@ -288,7 +292,7 @@ FROM g LEFT JOIN c USING (weekday, hour)
 def ticket_month_audience_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Buyers of September against buyers of October 2025: in both, only one,
     either, and the Jaccard index."""
-    orders = _orders(spark, base)
+    orders = _orders(spark, base, _between("created_ts", (SEPTEMBER[0], OCTOBER[1])))
     return audience_overlap(orders.where(_between("created_ts", SEPTEMBER)),
                             orders.where(_between("created_ts", OCTOBER)), "user_id")
 
@@ -333,7 +337,7 @@ def ticket_cohort_revenue(spark: SparkSession, base: str) -> DataFrame:
     Orders are reduced to one row per (buyer, month) before anything else, so
     a reseller with thousands of orders is a handful of rows; the age grid is
     built per cohort from its size row and the one-row last month."""
-    orders = _orders(spark, base).where(F.col("currency_code") == "rub")
+    orders = _orders(spark, base, F.col("currency_code") == "rub")
     per_month = orders.groupBy("user_id", month_start("created_ts").alias("month")).agg(
         F.sum("revenue").alias("revenue"))
     first = per_month.groupBy("user_id").agg(F.min("month").alias("cohort"))
@@ -385,7 +389,7 @@ def ticket_second_order_curve(spark: SparkSession, base: str) -> DataFrame:
     joining orders to that one row per buyer and aggregating, so a reseller
     with thousands of orders needs no per-buyer window."""
     shows = read_table(spark, base, "shows").select("show_id", "event_type")
-    orders = (_orders(spark, base).where(F.col("currency_code") == "rub")
+    orders = (_orders(spark, base, F.col("currency_code") == "rub")
               .join(shows, on="show_id", how="left")
               .select("user_id", "order_id", "created_ts", "device_norm", "event_type"))
     first = orders.groupBy("user_id").agg(F.min_by(

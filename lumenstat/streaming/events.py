@@ -24,12 +24,13 @@ HOURLY_SCHEMA = "hour_start TIMESTAMP_NTZ, event_name STRING, events BIGINT, use
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, table: str = "app_events",
-                      files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` found in ``source_dir``."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+                      files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` found in ``source_dir``. A batch takes
+    all new files, or ``files_per_batch`` of them."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _event_time(df: DataFrame) -> DataFrame:

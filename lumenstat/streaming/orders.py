@@ -7,8 +7,9 @@ staging partition and semi-joined to the staging table, so partition
 pruning limits the recomputation to those days without a round trip
 through the Spark driver. Both writes replace exactly the partitions of that
 batch, so replaying a batch after a failure rewrites the same files: no
-loss, no doubles. Distinct buyers stay exact because each touched day is
-recomputed from its staged orders.
+loss, no doubles. Every order is staged, however late it comes; copies of an
+order share its day and are removed when the day is recomputed, so the stream
+itself keeps no state and drops nothing.
 """
 
 from __future__ import annotations
@@ -22,22 +23,17 @@ from lumenstat.streaming.events import read_event_stream
 STAGED_SCHEMA = ("order_id BIGINT, user_id BIGINT, device STRING, tickets_count INT, revenue DOUBLE, "
                  "day DATE, batch_id BIGINT")
 DAILY_SCHEMA = "device STRING, orders BIGINT, tickets BIGINT, revenue DOUBLE, buyers BIGINT, day DATE"
-DUPLICATE_ALLOWANCE = "7 days"
 
 
 def rouble_order_stream(raw: DataFrame) -> DataFrame:
-    """Rouble orders with normalised device; a repeated order id counts once
-    (dedup state is kept for the allowance on order time)."""
-    orders = (raw.where(F.col("currency_code") == "rub")
-              .withColumn("device", F.lower(F.trim("device")))
-              .withColumn("__ts", F.col("created_ts").cast("timestamp"))
-              .withWatermark("__ts", DUPLICATE_ALLOWANCE))
-    return orders.dropDuplicatesWithinWatermark(["order_id"])
+    """Rouble orders with normalised device."""
+    return raw.where(F.col("currency_code") == "rub").withColumn("device", F.lower(F.trim("device")))
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
-    """Per (day, device): orders, tickets, revenue and distinct buyers."""
-    return orders.groupBy("day", "device").agg(
+    """Per (day, device): orders, tickets, revenue and distinct buyers; a
+    repeated order id counts once."""
+    return orders.dropDuplicates(["order_id"]).groupBy("day", "device").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("tickets_count").cast("bigint").alias("tickets"),
         F.sum("revenue").alias("revenue"), F.count_distinct("user_id").alias("buyers"))
 
