@@ -3,9 +3,9 @@
 Counts are gathered over the whole training part. Their logarithms are
 quantised, and a word or pair of level q is entered into the filter once for
 each level up to q; scoring asks for level 1, 2 and so on until one is absent.
-The filter has a fixed size, so it can be sent to every worker whatever the
-corpus: where the counts outgrow it, the rarest pairs are left to the
-smoothing. The unsmoothed word counts behind ``base_score`` stay exact.
+The filter grows with the corpus up to a size that every worker can hold.
+Where the counts outgrow it, the lowest levels of the whole corpus are left to
+the smoothing. The word counts behind ``base_score`` stay exact.
 """
 
 from __future__ import annotations
@@ -24,8 +24,12 @@ from lumenstat.session import checkpoint_root
 
 # Words whose exact counts are sent to every worker; the others are joined.
 HEAD = 1 << 19
-# Distinct n-grams per segment of the filter, about. A segment is one task.
-SEGMENT_TOKENS = 1 << 22
+# Training tokens whose n-grams are counted together, about.
+SEGMENT_TOKENS = 1 << 20
+# Parts of the filter, each filled on its own.
+PARTS = 16
+# Text handled at once.
+SLICE_BYTES = 4 << 20
 # Counts grow by this factor from one level to the next.
 BASE = 1.5
 HASHES = 4
@@ -71,18 +75,18 @@ def _count_at(level: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LogCountFilter:
-    """A Bloom filter of (key, level), cut into segments by key."""
+    """A Bloom filter of (key, level), cut into equal parts by key."""
 
     bits: np.ndarray
-    segments: int
 
     @property
     def size(self) -> int:
-        return len(self.bits) * 8 // self.segments
+        """Bits of a part."""
+        return len(self.bits) * 8 // PARTS
 
     @staticmethod
     def places(keys: np.ndarray, level: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
-        """Bits of each entry within its segment."""
+        """Bits of each entry within its part."""
         first = mixed(keys + np.asarray(level).astype(np.uint64) * MIX)
         second = mixed(first) | np.uint64(1)
         for i in range(HASHES):
@@ -91,7 +95,7 @@ class LogCountFilter:
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate count of each key."""
         distinct, back = np.unique(keys, return_inverse=True)
-        offset = distinct % np.uint64(self.segments) * np.uint64(self.size)
+        offset = distinct % np.uint64(PARTS) * np.uint64(self.size)
         level, alive, asked = np.zeros(len(distinct), np.int64), np.arange(len(distinct)), 1
         while len(alive):
             present = np.ones(len(alive), bool)
@@ -104,34 +108,37 @@ class LogCountFilter:
         return _count_at(level)[back]
 
 
-def _segment_filter(size: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _levels_of_segment(group: pd.DataFrame) -> pd.DataFrame:
+    """Add up the counts of one segment; one row per level with its keys."""
+    keys, back = np.unique(np.concatenate(group["keys"].to_list()), return_inverse=True)
+    level = _level(np.bincount(back, np.concatenate(group["counts"].to_list())))
+    found = np.unique(level)
+    return pd.DataFrame({"part": group["segment"].iloc[0] % PARTS, "level": found,
+                         "keys": [keys[level == one] for one in found]})
+
+
+def _part_filter(size: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def build(group: pd.DataFrame) -> pd.DataFrame:
-        """Add up the counts of one segment and enter them into its filter. If
-        they are too many for it, the smallest counts are left out."""
-        keys, back = np.unique(np.concatenate(group["keys"].to_list()).view(np.uint64), return_inverse=True)
-        level = _level(np.bincount(back, np.concatenate(group["counts"].to_list())))
-        entries = np.bincount(level) * np.arange(level.max() + 1)
-        from_top = np.cumsum(entries[::-1])[::-1]
-        least = max(1, int(np.argmax(from_top * BITS_PER_ENTRY <= size)) if from_top[-1] * BITS_PER_ENTRY <= size
-                    else len(entries))
-        keys, level = keys[level >= least], level[level >= least]
+        """Enter the keys of one part into its filter, once for each level."""
         bits = np.zeros(size, bool)
-        for step in range(1, int(level.max(initial=0)) + 1):
-            for place in LogCountFilter.places(keys[level >= step], step, size):
-                bits[place] = True
-        return pd.DataFrame({"segment": group["segment"].iloc[:1].to_numpy(),
+        for keys, level in zip(group["keys"], group["level"]):
+            for step in range(1, level + 1):
+                for place in LogCountFilter.places(keys.view(np.uint64), step, size):
+                    bits[place] = True
+        return pd.DataFrame({"part": group["part"].iloc[:1].to_numpy(),
                              "bits": [np.packbits(bits, bitorder="little").tobytes()]})
     return build
 
 
 def fit_filter(docs: DataFrame, tokens: int, filter_bytes: int, text: str = "text") -> LogCountFilter:
     """Count the words and word pairs of all ``docs`` and keep them in a filter
-    of ``filter_bytes``. ``tokens`` is their number of tokens."""
-    segments = max(1, tokens // SEGMENT_TOKENS)
-    size = max(8, filter_bytes // segments) * 8
+    of ``filter_bytes`` at most. ``tokens`` is their number of tokens."""
+    segments = PARTS * (1 + tokens // (SEGMENT_TOKENS * PARTS))
+    # A count has no more levels than its size, so words and pairs make 2 * tokens entries at most.
+    size = 8 * max(1, min(filter_bytes, 2 * tokens * BITS_PER_ENTRY // 8) // PARTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE_BYTES):
             distinct, index, starts = _tokens(batch.column(text))
             pairs, pair_times = _with_counts(_pairs(distinct[index], starts))
             found = np.concatenate([distinct, pairs])
@@ -146,19 +153,28 @@ def fit_filter(docs: DataFrame, tokens: int, filter_bytes: int, text: str = "tex
                 pa.ListArray.from_arrays(ends, pa.array(times[order].astype(np.int32)))],
                 names=["segment", "keys", "counts"])
 
-    parts = (docs.select(text).mapInArrow(count, "segment long, keys array<long>, counts array<int>")
-             .groupBy("segment").applyInPandas(_segment_filter(size), "segment long, bits binary"))
-    bits = np.zeros(segments * size // 8, np.uint8)
+    levels = (docs.select(text).mapInArrow(count, "segment long, keys array<long>, counts array<int>")
+              .groupBy("segment").applyInPandas(_levels_of_segment, "part long, level int, keys array<long>")
+              .checkpoint())
+    entries = {r["level"]: r["keys"] * r["level"] for r in levels.groupBy("level").agg(
+        F.sum(F.size("keys")).alias("keys")).collect()}
+    least, room = max(entries, default=0) + 1, size * PARTS // BITS_PER_ENTRY
+    while least > 1 and entries.get(least - 1, 0) <= room:
+        least -= 1
+        room -= entries.get(least, 0)
+    parts = levels.where(F.col("level") >= least).groupBy("part").applyInPandas(
+        _part_filter(size), "part long, bits binary")
+    bits = np.zeros(PARTS * size // 8, np.uint8)
     for row in parts.toLocalIterator():
-        start = row["segment"] * size // 8
+        start = row["part"] * size // 8
         bits[start:start + size // 8] = np.frombuffer(row["bits"], np.uint8)
-    return LogCountFilter(bits, segments)
+    return LogCountFilter(bits)
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(key, n): how often each word of ``docs``, and the end of a text, occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE_BYTES):
             distinct, index, _ = _tokens(batch.column(text))
             times = np.bincount(index, minlength=len(distinct))
             yield pa.RecordBatch.from_arrays([pa.array(distinct[times > 0].view(np.int64)), pa.array(times[times > 0])],
@@ -205,7 +221,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head, head_n, model = sent.value
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE_BYTES):
             distinct, index, starts = _tokens(batch.column(text))
             rows = np.repeat(np.arange(batch.num_rows), np.diff(starts))
             # The model: each pair's count, with the word's own probability as prior.
