@@ -28,8 +28,10 @@ from lumenstat.llm.words import split_words, text_slices
 
 # Moves a word's last symbol into a range of its own: "o" and "o</w>" differ.
 LAST = 0x10000
-# Distinct chunks and token pairs remembered per Python worker.
-REMEMBERED = 1_000_000
+# Distinct chunks and token pairs remembered per Python worker between slices of texts.
+REMEMBERED = 500_000
+# Text encoded at once.
+SLICE_BYTES = 4 << 20
 
 
 class WordEncoder:
@@ -159,11 +161,6 @@ class TextEncoder:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
         # Where white space is dropped, its chunks are encoded one by one.
         self.drops_space = not self._pieces(" \n\t ")
-        by_id = model["vocab"] | self.special
-        tokens = [""] * (max(by_id.values()) + 1)
-        for token, i in by_id.items():
-            tokens[i] = token
-        self.tokens = pa.array(tokens)
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, text: str) -> list[str]:
@@ -187,8 +184,6 @@ class TextEncoder:
 
     def _remember(self, text: str, ids: list[int]) -> bytes:
         packed = array("I", ids).tobytes()
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
         if len(text) < 100:
             self.known[text] = packed
         return packed
@@ -215,6 +210,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, offset of each text)."""
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
         if not self.drops_space:
             packed = [self.chunk(text) for text in pc.fill_null(texts, "").to_pylist()]
             return np.frombuffer(b"".join(packed), "<u4"), np.cumsum([0, *(len(p) // 4 for p in packed)])
@@ -237,6 +234,16 @@ def load_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def load_tokens(path: str) -> pa.Array:
+    """The token of each id of a tokenizer file; unused ids have an empty one."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    by_id = {i: token for token, i in spec["model"]["vocab"].items()}
+    by_id |= {token["id"]: token["content"] for token in spec["added_tokens"]}
+    return pa.array([by_id.get(i, "") for i in range(max(by_id) + 1)])
+
+
 def _append(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, name])
 
@@ -251,7 +258,7 @@ def bpe_encode(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE_BYTES):
             found, starts = encoder.encode(batch.column(text))
             buffers = [None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(found.astype("<u4"))]
             yield _append(batch, ids, pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers))
@@ -265,8 +272,8 @@ def bpe_decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
     special tokens included and with a space between tokens where the file
     names no decoder. NULL ids decode to an empty text."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = load_encoder(tokenizer).tokens
-        for batch in text_slices(batches, ids):
+        tokens = load_tokens(tokenizer)
+        for batch in text_slices(batches, ids, SLICE_BYTES):
             packed = pc.fill_null(batch.column(ids), b"")
             size = pc.binary_length(packed).to_numpy() // 4
             found = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
