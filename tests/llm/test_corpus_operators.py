@@ -147,6 +147,15 @@ def test_model_scores(spark):
     assert rows[0]["score"] > rows[0]["base_score"]
 
 
+@pytest.mark.parametrize("head", [3, lm.HEAD])
+def test_a_model_larger_than_a_worker_may_hold_gives_the_same_scores(spark, monkeypatch, head):
+    monkeypatch.setattr(lm, "HEAD", head)
+    docs = _docs(spark, _some_texts(5))
+    whole, in_parts = ({r["doc_id"]: r["score"] for r in lm.score_texts(docs, F.col("doc_id") % 3 > 0, **options).collect()}
+                       for options in ({}, {"filter_bytes": 100}))
+    assert in_parts == pytest.approx(whole)
+
+
 def test_license_places(spark):
     texts = ["Released under the MIT License. (Under the-MIT license!)", "cc by nc CC-BY-NC", "by nc cc by", None, "",
              "Apache License, Version 2.0"]
