@@ -3,7 +3,7 @@
 Each stage is a function of (session, documents, folder of the tables). It
 works on all that its predecessor kept; its result is written as Parquet and
 read again as the documents of the next. All but the last return the columns
-of ``documents``.
+of ``documents``. The last adds each document's place in the training order.
 """
 
 from __future__ import annotations
@@ -45,8 +45,13 @@ def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of each document, without its text."""
-    coded = bpe_encode(docs, tokenizer_path(WORD_TOKENIZER)).drop("text")
+    """Token ids of each document, without its text.
+
+    Files are not read in the order of their names, so ``file`` and ``row``, the
+    document's place in the files of ``docs``, keep the order they were written
+    in: sorted by both, the result is in training order."""
+    placed = docs.withColumns({"file": F.col("_metadata.file_name"), "row": F.col("_metadata.row_index")})
+    coded = bpe_encode(placed, tokenizer_path(WORD_TOKENIZER)).drop("text")
     return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+import corpus_pipeline
 from lumenstat.llm import bpe, chat, licenses, lm, mixing, ngram_join, pii, quality, token_counts, topk
 
 SPACE = r"[^\x20\x09-\x0D]+"
@@ -193,3 +194,11 @@ def test_chats_of_every_layout_are_read_back(spark):
         [("user", "p"), ("assistant", nasty)], [("user", "i\n\nx"), ("assistant", "o")]]
     assert [r["learnt"] for r in back[:4]] == [nasty, "b", nasty, "o"]
     assert [r["formatted"] for r in back[4:]] == [None] * 3
+
+
+def test_tokens_keep_their_place_in_the_training_order(spark, tmp_path):
+    # Later files are larger, and the largest are read first.
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("repeat(uuid(), int(id / 100))").alias("text"))
+    docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "docs"))
+    tokens = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    assert [r["doc_id"] for r in sorted(tokens, key=lambda r: (r["file"], r["row"]))] == list(range(4000))
