@@ -19,6 +19,11 @@ START, MIDDLE, STOP = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # first character disarms them; one more is added where some stand already.
 CONTROL = r"(?:\|im_start\|>|\|im_sep\|>|\|im_end\|>|\|endoftext\|>|/?s>|/?INST\])"
 TURNS = "array<struct<role: string, text: string>>"
+# A JSON string without its quotes, and equal objects in a row within a list.
+STRING = r'(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+'
+REPEATS = r"(?<=[\[,]\s{0,9})(\{[^{}\[\]]*+\})(?:\s*+,\s*+\1)++"
+# The longest text a JSON parser may read; a column can't hold more.
+LONGEST = str(2 ** 31 - 1)
 
 
 @dataclass(frozen=True)
@@ -60,8 +65,12 @@ def unescape(text: Column) -> Column:
 
 
 def layout_paths(record: Column) -> Column:
-    """The nested field names of a JSON record, without the types of its values."""
-    schema = F.schema_of_variant(F.try_parse_json(record))
+    """The nested field names of a JSON record, without the types of its values.
+
+    The parser refuses large records, so it gets a copy with empty texts and
+    without repeats."""
+    emptied = F.regexp_replace(record, rf'("{STRING}"\s*+:)|("){STRING}(")', "$1$2$3")
+    schema = F.schema_of_variant(F.try_parse_json(F.regexp_replace(emptied, REPEATS, "$1")))
     bare = F.regexp_replace(schema, r": (?!ARRAY<|OBJECT<)[A-Z]+(?:\([0-9,]+\))?", "")
     return F.regexp_replace(bare, r"([:,]) ", "$1")
 
@@ -74,7 +83,7 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts=LAYOUTS)
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
     for known in layouts:
         is_it = F.col("_print") == F.xxhash64(F.lit(known.paths))
-        parsed = F.from_json(record, known.schema)
+        parsed = F.from_json(record, known.schema, {"maxStringLen": LONGEST})
         prints = prints.withColumn(f"_{known.name}", F.when(is_it, parsed))
         layout = F.when(is_it, known.name).otherwise(layout)
         turns = F.when(is_it, F.expr(known.turns.replace("r.", f"`_{known.name}`."))).otherwise(turns)

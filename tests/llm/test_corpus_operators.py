@@ -202,3 +202,15 @@ def test_tokens_keep_their_place_in_the_training_order(spark, tmp_path):
     docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(str(tmp_path / "docs"))
     tokens = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
     assert [r["doc_id"] for r in sorted(tokens, key=lambda r: (r["file"], r["row"]))] == list(range(4000))
+
+
+def test_chats_with_very_long_texts_are_read(spark):
+    # A made-up text, longer than JSON parsers read by default, and one with names and braces in it.
+    long = F.concat(F.lit('{"prompt": "'), F.repeat(F.lit("a"), 21_000_000), F.lit('", "completion" : "b"}'))
+    nasty = '{"role": "x"}, \\'
+    tricky = json.dumps({"messages": [{"role": "user", "content": nasty}] * 3 + [{"role": "", "content": ""}]})
+    records = spark.range(1).select(F.explode(F.array(long, F.lit(tricky), F.lit('{"prompt": "\\q", "completion": ""}')))
+                                    .alias("record"))
+    turns = chat.canonical_turns(records).select("layout", F.transform("turns", lambda t: F.length(t["text"])).alias("n"))
+    assert [tuple(r) for r in turns.collect()] == [
+        ("prompt", [21_000_000, 1]), ("messages", [len(nasty)] * 3 + [0]), (None, None)]
