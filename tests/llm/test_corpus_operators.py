@@ -214,3 +214,10 @@ def test_chats_with_very_long_texts_are_read(spark):
     turns = chat.canonical_turns(records).select("layout", F.transform("turns", lambda t: F.length(t["text"])).alias("n"))
     assert [tuple(r) for r in turns.collect()] == [
         ("prompt", [21_000_000, 1]), ("messages", [len(nasty)] * 3 + [0]), (None, None)]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published test values.
+    texts = ["DE89 3704 0044 0532 0130 00 BIC COBADEFF", "GB82WEST12345698765432 2024", "DE89 3704 0044 0532 0130 01 BIC"]
+    masked = pii.mask_personal_data(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in masked] == ["[iban] BIC COBADEFF", "[iban] 2024", texts[2]]
