@@ -37,6 +37,22 @@ NOTICES = (
      "redistribution and use in source and binary forms"),
     ("unlicense", "this is free and unencumbered software released into the public domain",
      "free and unencumbered software released into the public domain"),
+    # Headers of source files. Some grant one version only, without "either".
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation "
+     "either version 3 of the license or at your option any later version",
+     "gnu general public license as published by the free software foundation either version 3"),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation "
+     "version 3 of the license", "gnu general public license as published by the free software foundation version 3"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation "
+     "either version 2 of the license or at your option any later version",
+     "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation "
+     "version 2 of the license", "gnu general public license as published by the free software foundation version 2"),
+    ("lgpl", "under the terms of the gnu library general public license as published by the free software foundation",
+     "gnu library general public license"),
+    ("agpl-3", "under the terms of the gnu affero general public license as published by the free software foundation "
+     "either version 3 of the license or at your option any later version",
+     "gnu affero general public license as published by the free software foundation either version 3"),
 )
 # The notices whose places are reported one by one.
 BASE = ("under the mit license", "apache license version 2", "cc by nc")

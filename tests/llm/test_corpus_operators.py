@@ -221,3 +221,14 @@ def test_account_numbers_end_where_their_country_says(spark):
     texts = ["DE89 3704 0044 0532 0130 00 BIC COBADEFF", "GB82WEST12345698765432 2024", "DE89 3704 0044 0532 0130 01 BIC"]
     masked = pii.mask_personal_data(_docs(spark, texts)).orderBy("doc_id").collect()
     assert [r["text"] for r in masked] == ["[iban] BIC COBADEFF", "[iban] 2024", texts[2]]
+
+
+def test_license_headers_of_source_files(spark):
+    header = """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation{} of the License"""
+    texts = [header.format(*x) for x in (("", ", either version 3"), ("", "; either version 2"), ("", "; version 2"),
+                                         ("Affero ", ", either version 3"), ("Lesser ", "; either version 2.1"))]
+    rows = licenses.find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [[x["label"] for x in r["licenses"]] for r in rows] == [["gpl-3"], ["gpl-2"], ["gpl-2"], ["agpl-3"], ["lgpl"]]
