@@ -75,14 +75,27 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     return found.groupby("query_id").head(k)
 
 
+def _number(rows: int) -> int:
+    """How many blocks ``rows`` vectors are dealt into."""
+    return max(1, -(-rows // BLOCK))
+
+
 def _blocks(vectors: DataFrame, name: str, rows: int) -> DataFrame:
     """Rows packed into blocks of about ``BLOCK`` vectors of equal length."""
-    number = max(1, -(-rows // BLOCK))
-    return (vectors.groupBy(F.size("v").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(number)).alias("block"))
+    return (vectors.groupBy(F.size("v").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(_number(rows))).alias("block"))
             .agg(F.collect_list("id").alias(f"{name}_ids"), F.flatten(F.collect_list("v")).alias(name))
             .withColumnRenamed("block", f"{name}_block"))
 
 
+def _pairs(queries: DataFrame, candidates: DataFrame, rows: int) -> DataFrame:
+    """Every block of queries beside every block of the ``rows`` candidates of
+    equal length. Each query block is copied for every candidate block, so the
+    join has many keys and makes the pairs in many tasks."""
+    number = F.lit(_number(rows)).cast("long")
+    copies = queries.withColumn("vectors_block", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)))
+    return copies.join(candidates, ["dim", "vectors_block"])
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
           scale: int = 256) -> DataFrame:
     """For each row that ``is_query`` selects, its ``k`` best matches among all rows.
@@ -106,7 +119,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     rows = clean.agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).first()
     queries = _blocks(clean.where("asks"), "queries", rows["q"])
     candidates = _blocks(clean, "vectors", rows["n"])
-    pairs = queries.join(candidates, "dim").repartition(F.col("queries_block"), F.col("vectors_block"))
+    pairs = _pairs(queries, candidates, rows["n"]).repartition(F.col("queries_block"), F.col("vectors_block"))
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

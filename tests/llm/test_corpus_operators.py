@@ -232,3 +232,15 @@ def test_license_headers_of_source_files(spark):
                                          ("Affero ", ", either version 3"), ("Lesser ", "; either version 2.1"))]
     rows = licenses.find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()
     assert [[x["label"] for x in r["licenses"]] for r in rows] == [["gpl-3"], ["gpl-2"], ["gpl-2"], ["agpl-3"], ["lgpl"]]
+
+
+def test_blocks_of_vectors_meet_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    vectors = session.range(200).select("id", F.array(F.col("id").cast("double")).alias("v"))
+    pairs = topk._pairs(topk._blocks(vectors, "queries", 200), topk._blocks(vectors, "vectors", 200), 200)
+    made = pairs.select("queries_block", "vectors_block", F.spark_partition_id().alias("task")).collect()
+    assert len({(r["queries_block"], r["vectors_block"]) for r in made}) == len(made) == 400
+    assert len({r["task"] for r in made}) > 4
