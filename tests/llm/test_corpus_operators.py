@@ -244,3 +244,17 @@ def test_blocks_of_vectors_meet_in_many_tasks(spark, monkeypatch):
     made = pairs.select("queries_block", "vectors_block", F.spark_partition_id().alias("task")).collect()
     assert len({(r["queries_block"], r["vectors_block"]) for r in made}) == len(made) == 400
     assert len({r["task"] for r in made}) > 4
+
+
+def test_more_sources_than_are_scheduled_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", 10)
+    monkeypatch.setattr(mixing, "GROUPS", 4)
+    rows = [(i, "big" if i % 2 else f"site{i % 60}" if i % 60 else None, "word " * 20) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for weights in (None, {source: 30 if source == "big" else 1 for _, source, _ in rows}):
+        placed = mixing.mix_sources(docs, weights, block_chars=1000).collect()
+        assert sorted(r["doc_id"] for r in placed) == list(range(1200))
+        half = max(r["slot"] for r in placed) / 2
+        early = Counter(r["source"] == "big" for r in placed if r["slot"] < half)
+        # By weight, half of all documents are from the big source and half from the thirty others.
+        assert weights is None or min(early.values()) > 200
