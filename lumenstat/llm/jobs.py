@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lumenstat.llm.bpe import bpe_decode, bpe_encode
 from lumenstat.llm.licenses import find_licenses
 from lumenstat.llm.lm import score_texts
+from lumenstat.llm.merkle import fingerprint, first_change, likeness, merkle_tree
 from lumenstat.llm.mixing import mix_sources
 from lumenstat.llm.ngram_join import ngram_join
 from lumenstat.llm.pii import find_personal_data
@@ -120,3 +121,19 @@ def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", *map(number, kinds),
         F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*kinds))), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"))
+
+
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """Fingerprint of each document and of its edited text, with how alike the two
+    are, the first line that differs, and how alike the document and the next one are.
+
+    ``docs`` has ``doc_id`` and the texts ``text``, ``edited`` and ``next_text``. NULL
+    counts as empty, and empty texts are equal. Every row gives one row."""
+    names = ("text", "edited", "next_text")
+    own, edited, after = (F.col(f"_{name}") for name in names)
+    trees = docs.withColumns({f"_{name}": merkle_tree(name) for name in names})
+    return trees.select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+        F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), fingerprint(own).alias("fingerprint"),
+        fingerprint(edited).alias("edited_fingerprint"), likeness(own, edited).alias("near_edited"),
+        likeness(own, after).alias("near_next"), first_change(own, edited).cast("long").alias("first_changed_line"))
