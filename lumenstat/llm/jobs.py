@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenstat.llm.bpe import bpe_decode, bpe_encode
+from lumenstat.llm.lexical import rank_documents
 from lumenstat.llm.licenses import find_licenses
 from lumenstat.llm.lm import score_texts
 from lumenstat.llm.merkle import fingerprint, first_change, likeness, merkle_tree
@@ -20,6 +21,7 @@ from lumenstat.llm.mixing import mix_sources
 from lumenstat.llm.ngram_join import ngram_join
 from lumenstat.llm.pii import find_personal_data
 from lumenstat.llm.quality import quality_rules
+from lumenstat.llm.repair import COUNTS, repair_conversations, repair_report
 from lumenstat.llm.token_counts import count_tokens
 from lumenstat.llm.topk import top_k
 from lumenstat.sources.tables import read_table
@@ -137,3 +139,21 @@ def compare_versions(docs: DataFrame) -> DataFrame:
         F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), fingerprint(own).alias("fingerprint"),
         fingerprint(edited).alias("edited_fingerprint"), likeness(own, edited).alias("near_edited"),
         likeness(own, after).alias("near_next"), first_change(own, edited).cast("long").alias("first_changed_line"))
+
+
+def repaired_conversations(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What repairing the order of speakers does to each conversation of ``rows``
+    (``conv_id``, ``turn``, ``role``, ``text``): its faults, the edits and a digest of the result.
+    ``conversations`` lists the ids to report on; one without rows has no faults."""
+    found = repair_report(repair_conversations(rows))
+    joined = conversations.join(found, F.col("conv_id").eqNullSafe(F.col("conversation")), "left")
+    return joined.select(
+        "conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to see where its
+    text may stem from."""
+    return rank_documents(_documents(spark, base), read_table(spark, base, "benchmark"), k=20)
