@@ -5,7 +5,7 @@ from lumenstat.operators.prep import (coerce_types, normalize_labels, deduplicat
 from lumenstat.operators.joins import enrich, join_audit, attach_aggregates, filter_by_activity
 from lumenstat.operators.explore import (describe, category_share, histogram, crosstab, correlate,
                                          compare_segments, top_k, popularity, audience_overlap, pearson)
-from lumenstat.operators.trends import days_since_previous, demand_dynamics, seasonality
+from lumenstat.operators.trends import days_since_previous, demand_dynamics, number_in_time, reach_share, seasonality
 from lumenstat.operators.markets import (activity_duration, unit_price_profile, market_structure,
                                          opportunity_rank, typical_investment, completeness_by_size,
                                          payer_share, purchase_profile, zscore)
@@ -17,7 +17,9 @@ from lumenstat.operators.stats import (mean_test, rank_test, proportion_test, pr
 from lumenstat.operators.experiments import (assign_arms, hash_bucket, split_multi_arm, experiment_checks,
                                              experiment_design, experiment_readout, units_per_arm)
 from lumenstat.operators.marts import expand_sets, rollup_sets, cube_sets, grouping_id_of
-from lumenstat.operators.ranks import exact_quantiles, grouped_medians, value_ranks, mid_ranks, distinct_counts
+from lumenstat.operators.ranks import exact_quantiles, grouped_medians, value_ranks, mid_ranks, distinct_counts, standings
 from lumenstat.operators.graph import follow_chains
+from lumenstat.operators.paths import event_paths
+from lumenstat.operators.spells import merge_spells
 
 __all__ = [name for name in dir() if not name.startswith("_")]

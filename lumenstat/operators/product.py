@@ -22,25 +22,28 @@ from lumenstat.operators.common import as_list, count_where, join_null_safe, saf
 
 
 def active_users(df: DataFrame, user: str, ts: str, grains: Sequence[str] = ("day",),
-                 target: Column | None = None, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+                 target: Column | None = None, exact: bool = True, rsd: float = 0.01,
+                 by: Sequence[str] | None = None) -> DataFrame:
     """Distinct users per (grain, period) and, with ``target``, distinct users
-    who did the target action and their share.
+    who did the target action and their share. ``by`` splits them by segment.
 
     Exact counts run in two phases: distinct (grain, period, user) with a
     target flag, then counts per period. Each event is expanded once per
     grain, so one scan serves every grain. ``exact=False`` uses HyperLogLog++
     with relative standard deviation ``rsd``.
     """
+    by = as_list(by)
+    keys = [*by, "grain", "period"]
     flag = F.lit(False) if target is None else F.coalesce(target, F.lit(False))
     periods = F.array(*[F.struct(F.lit(g).alias("grain"), period_start(ts, g).alias("period")) for g in grains])
-    rows = df.select(F.col(user).alias("__u"), flag.alias("__t"), F.explode(periods).alias("__p")) \
-        .select("__u", "__t", "__p.grain", "__p.period")
+    rows = df.select(F.col(user).alias("__u"), *by, flag.alias("__t"), F.explode(periods).alias("__p")) \
+        .select("__u", *by, "__t", "__p.grain", "__p.period")
     if not exact:
-        return rows.groupBy("grain", "period").agg(
+        return rows.groupBy(*keys).agg(
             F.approx_count_distinct("__u", rsd).alias("active_users"),
             F.approx_count_distinct(F.when(F.col("__t"), F.col("__u")), rsd).alias("buyers"))
-    per_user = rows.groupBy("grain", "period", "__u").agg(F.max("__t").alias("__t"))
-    out = per_user.groupBy("grain", "period").agg(
+    per_user = rows.groupBy(*keys, "__u").agg(F.max("__t").alias("__t"))
+    out = per_user.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("active_users"), count_where(F.col("__t")).alias("buyers"))
     return out.withColumn("buyer_share", safe_div(F.col("buyers"), F.col("active_users")))
 
@@ -88,7 +91,7 @@ def sessionize(df: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
 
 
 def ordered_funnel(df: DataFrame, user: str, ts: str, event: str, steps: Sequence[str],
-                   within_seconds: int) -> DataFrame:
+                   within_seconds: int, by: Sequence[str] | None = None) -> DataFrame:
     """Users reaching each step in strict time order within a limit counted
     from their entry (first event of step 1).
 
@@ -96,27 +99,33 @@ def ordered_funnel(df: DataFrame, user: str, ts: str, event: str, steps: Sequenc
     the time of step k-1 and at most ``within_seconds`` after entry. Each step
     is one aggregation joined to the previous step's per-user table, so no
     per-user window is needed. One row per step: step, event_name, users,
-    step_conversion, overall_conversion.
+    step_conversion, overall_conversion. ``by`` names attributes of the user (one
+    value per user) that split the funnel; its segments are those of users who
+    entered.
     """
-    first = (df.where(F.col(event) == steps[0]).groupBy(user).agg(F.min(ts).alias("__t")))
+    by = as_list(by)
+    first = (df.where(F.col(event) == steps[0]).groupBy(user, *by).agg(F.min(ts).alias("__t")))
     reached = first.withColumn("__entry", F.col("__t"))
-    counts = [reached.select(F.lit(1).alias("step"), F.lit(steps[0]).alias("event_name"), user)]
+    counts = [reached.select(F.lit(1).alias("step"), *by)]
     for i, name in enumerate(steps[1:], start=2):
         cand = df.where(F.col(event) == name).select(user, F.col(ts).alias("__ts"))
         nxt = (cand.join(reached, on=user, how="inner")
                .where((F.col("__ts") > F.col("__t"))
                       & (micros_between("__entry", "__ts") <= F.lit(int(within_seconds * 1_000_000))))
-               .groupBy(user).agg(F.min("__ts").alias("__t"), F.first("__entry").alias("__entry")))
+               .groupBy(user, *by).agg(F.min("__ts").alias("__t"), F.first("__entry").alias("__entry")))
         reached = nxt
-        counts.append(reached.select(F.lit(i).alias("step"), F.lit(name).alias("event_name"), user))
+        counts.append(reached.select(F.lit(i).alias("step"), *by))
     per_step = counts[0]
     for c in counts[1:]:
         per_step = per_step.unionByName(c)
     grid = df.sparkSession.createDataFrame([(i + 1, s) for i, s in enumerate(steps)], "step int, event_name string")
-    tallies = per_step.groupBy("step").agg(F.count(F.lit(1)).alias("users"))
-    out = grid.join(tallies, on="step", how="left").fillna({"users": 0})
-    w = Window.partitionBy().orderBy("step")
+    tallies = per_step.groupBy(*by, "step").agg(F.count(F.lit(1)).alias("users"))
+    if by:
+        grid = tallies.where("step = 1").select(*by).join(F.broadcast(grid), on=F.lit(True))
+    out = join_null_safe(grid, tallies, [*by, "step"], "left").fillna({"users": 0})
+    w = Window.partitionBy(*by).orderBy("step")
     return out.select(
+        *by,
         F.col("step").cast("int").alias("step"), "event_name", F.col("users").cast("bigint").alias("users"),
         F.when(F.col("step") == 1, F.lit(1.0)).otherwise(
             safe_div(F.col("users"), F.lag("users").over(w))).alias("step_conversion"),
@@ -161,58 +170,66 @@ def cohort_retention(df: DataFrame, user: str, ts: str, grain: str = "month",
                       safe_div(F.col("active"), F.col("cohort_users")).alias("retention"))
 
 
-def customer_base(df: DataFrame, user: str, ts: str, grain: str = "week") -> DataFrame:
+def customer_base(df: DataFrame, user: str, ts: str, grain: str = "week", by: Sequence[str] | None = None) -> DataFrame:
     """Per period from the first to the last with activity: active, new,
-    retained, returned and lapsed users.
+    retained, returned and lapsed users. ``by`` names attributes of the user (one
+    value per user); each of their segments gets all periods.
 
     new: first period ever; retained: active this and the previous period,
     not new; returned: active, not new, not active the previous period;
     lapsed: active the previous period but not this one. The windows run
     over one row per (user, period).
     """
-    up = user_periods(df, user, ts, grain)
+    by = as_list(by)
+    up = user_periods(df, user, ts, grain, by)
     w = Window.partitionBy("user").orderBy("period")
     step = period_step(grain)
     up = up.withColumns({"__prev": F.lag("period").over(w), "__next": F.lead("period").over(w)})
     is_new = F.col("period") == F.col("first_period")
     consecutive = F.col("__prev").isNotNull() & (shift_period("__prev", grain) == F.col("period"))
-    counts = up.groupBy("period").agg(
+    counts = up.groupBy(*by, "period").agg(
         F.count(F.lit(1)).alias("active"), count_where(is_new).alias("new"),
         count_where(~is_new & consecutive).alias("retained"),
         count_where(~is_new & ~consecutive).alias("returned"))
     lapsed = up.where(F.col("__next").isNull() | (F.col("__next") != shift_period("period", grain))) \
-        .groupBy(shift_period("period", grain).alias("period")).agg(F.count(F.lit(1)).alias("lapsed"))
+        .groupBy(*by, shift_period("period", grain).alias("period")).agg(F.count(F.lit(1)).alias("lapsed"))
     bounds = up.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi", step)).alias("period"))
-    out = calendar.join(counts, on="period", how="left").join(lapsed, on="period", how="left") \
+    if by:
+        bounds = up.select(*by).distinct().join(F.broadcast(bounds), on=F.lit(True))
+    calendar = bounds.select(*by, F.explode(F.sequence("lo", "hi", step)).alias("period"))
+    keys = [*by, "period"]
+    out = join_null_safe(join_null_safe(calendar, counts, keys, "left"), lapsed, keys, "left") \
         .fillna({"active": 0, "new": 0, "retained": 0, "returned": 0, "lapsed": 0})
-    return out.select(F.col("period"), *[F.col(c).cast("bigint").alias(c)
+    return out.select(*by, F.col("period"), *[F.col(c).cast("bigint").alias(c)
                                          for c in ("active", "new", "retained", "returned", "lapsed")])
 
 
 def revenue_metrics(df: DataFrame, user: str, ts: str, amount: Column, is_purchase: Column,
-                    grain: str = "day") -> DataFrame:
+                    grain: str = "day", by: Sequence[str] | None = None) -> DataFrame:
     """Per period: revenue, purchases, average order, active users, payers,
     revenue per active user and per payer, and realised lifetime value
-    (revenue to date / distinct users seen to date).
+    (revenue to date / distinct users seen to date). ``by`` splits them by
+    attributes of the user (one value per user).
 
     Distinct counts run in two phases through one row per (period, user).
     Running totals are windows over the period series, one row per period.
     """
-    rows = df.select(F.col(user).alias("__u"), period_start(ts, grain).alias("period"),
+    by = as_list(by)
+    keys = [*by, "period"]
+    rows = df.select(F.col(user).alias("__u"), *by, period_start(ts, grain).alias("period"),
                      F.coalesce(is_purchase, F.lit(False)).alias("__p"),
                      F.when(is_purchase, F.coalesce(amount, F.lit(0.0))).otherwise(F.lit(0.0)).alias("__amt"))
-    per_user = rows.groupBy("period", "__u").agg(
+    per_user = rows.groupBy(*keys, "__u").agg(
         F.sum("__amt").alias("__rev"), count_where(F.col("__p")).alias("__n"))
-    first_seen = per_user.groupBy("__u").agg(F.min("period").alias("period")) \
-        .groupBy("period").agg(F.count(F.lit(1)).alias("__new"))
-    per_period = per_user.groupBy("period").agg(
+    first_seen = per_user.groupBy("__u", *by).agg(F.min("period").alias("period")) \
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("__new"))
+    per_period = per_user.groupBy(*keys).agg(
         F.sum("__rev").alias("revenue"), F.sum("__n").cast("bigint").alias("purchases"),
         F.count(F.lit(1)).alias("active_users"), count_where(F.col("__n") > 0).alias("payers"))
-    out = per_period.join(first_seen, on="period", how="left").fillna({"__new": 0})
-    w = Window.partitionBy().orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    out = join_null_safe(per_period, first_seen, keys, "left").fillna({"__new": 0})
+    w = Window.partitionBy(*by).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     return out.select(
-        "period", "revenue", "purchases",
+        *keys, "revenue", "purchases",
         safe_div(F.col("revenue"), F.col("purchases")).alias("avg_order"),
         "active_users", "payers",
         safe_div(F.col("revenue"), F.col("active_users")).alias("arpu"),

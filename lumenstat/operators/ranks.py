@@ -132,3 +132,22 @@ def grouped_medians(df: DataFrame, columns: Mapping[str, str], by: Sequence[str]
     med = exact_quantiles(long, "__value", [0.5], ["__median"], by + ["__measure"], buckets)
     return med.groupBy(*by).agg(*[F.max(F.when(F.col("__measure") == name, F.col("__median"))).alias(name)
                                   for name in columns])
+
+
+def standings(df: DataFrame, key: str, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Where each row stands in its group under several measures, ties sharing a place.
+
+    The measures are whole numbers without NULLs and ``key`` is unique. Adds for
+    each measure m ``m_below`` and ``m_above``, the rows of the group with a smaller and
+    a larger value, and ``rows``, all rows of the group. All measures are ranked in one pass, with the measure as one
+    more key, and a group of any size is spread over many tasks.
+    """
+    by = as_list(by)
+    pairs = [F.struct(F.lit(m).alias("__measure"), F.col(m).cast("bigint").alias("__value")) for m in measures]
+    long = df.select(key, *by, F.explode(F.array(*pairs)).alias("__p")).select(key, *by, "__p.*")
+    group = [*by, "__measure"]
+    ranks = value_ranks(distinct_counts(long, "__value", group), "__value", by=group)
+    places = join_null_safe(long, ranks, [*group, "__value"], "inner").groupBy(key).agg(F.max("n").alias("rows"), *[
+        F.max(F.when(F.col("__measure") == m, place)).alias(f"{m}_{name}") for m in measures
+        for name, place in (("below", F.col("below")), ("above", F.col("n") - F.col("below") - F.col("cnt")))])
+    return df.join(places, key)

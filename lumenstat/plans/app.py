@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lumenstat.functions.dates import micros_between, seconds_between, week_start
 from lumenstat.operators import (active_users, cohort_retention, customer_base, ordered_funnel,
                                  revenue_metrics, rolling_active_users, sessionize)
-from lumenstat.operators.common import count_where, safe_div
+from lumenstat.operators.common import count_where, join_null_safe, safe_div
+from lumenstat.operators.paths import event_paths
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart
 
@@ -255,3 +256,76 @@ SELECT CAST(event_dt AS DATE) AS day, count(*) AS rows,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_dt) > 86400000000) / count(*) AS share_late_1d
 FROM app_events GROUP BY 1
 """
+
+
+def app_event_paths(spark: SparkSession, base: str, gap_seconds: int = 1800) -> DataFrame:
+    """Which event follows which within sessions, and where sessions start and
+    end, for a path diagram of user behaviour. Events equal in all columns after
+    normalising their names count once."""
+    events = _events(spark, base).dropDuplicates()
+    return event_paths(events, "user_id", "event_dt", "event_name", gap_seconds)
+
+
+APP_EVENT_PATHS_SQL = """
+WITH e AS (SELECT DISTINCT user_id, event_dt, lower(trim(event_name)) AS event_name, details, received_at FROM app_events),
+w AS (SELECT user_id, event_name, event_dt, lag(event_name) OVER o AS before, lag(event_dt) OVER o AS before_dt,
+             lead(event_dt) OVER o AS after_dt
+      FROM e WINDOW o AS (PARTITION BY user_id ORDER BY event_dt, event_name, details, received_at)),
+f AS (SELECT *, before_dt IS NULL OR epoch_us(event_dt) - epoch_us(before_dt) > 1800000000 AS starts,
+             after_dt IS NULL OR epoch_us(after_dt) - epoch_us(event_dt) > 1800000000 AS ends FROM w),
+s AS (SELECT user_id, CASE WHEN starts THEN '(start)' ELSE before END AS from_event, event_name AS to_event,
+             CASE WHEN NOT starts THEN (epoch_us(event_dt) - epoch_us(before_dt)) / 1e6 END AS seconds FROM f
+      UNION ALL SELECT user_id, event_name, '(end)', NULL FROM f WHERE ends)
+SELECT from_event, to_event, count(*) AS steps, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_event) AS share, avg(seconds) AS mean_seconds
+FROM s GROUP BY from_event, to_event
+"""
+
+
+def app_segment_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly metrics per region and device: active users, buyers, revenue per user
+    and per buyer, and how many of the users whose first login falls in the week
+    go on to view, cart and buy in this order within 14 days.
+
+    A user has one region and device, those of their earliest experiment sign-up
+    (NULL without one), so segments add up to the whole app."""
+    segment = ["region", "device"]
+    chosen = F.min_by(F.struct(*segment), F.struct("first_date", "ab_test", "group")).alias("chosen")
+    segments = read_table(spark, base, "ab_participants").groupBy("user_id").agg(chosen).select("user_id", "chosen.*")
+    events = _events(spark, base).dropDuplicates().join(segments, "user_id", "left")
+    purchase = F.col("event_name") == "purchase"
+    weeks = revenue_metrics(events, "user_id", "event_dt", F.col("details"), purchase, "week", segment)
+    entry = (events.where(F.col("event_name") == FUNNEL_STEPS[0]).groupBy("user_id")
+             .agg(week_start(F.min("event_dt")).alias("week")))
+    funnel = ordered_funnel(events.join(entry, "user_id"), "user_id", "event_dt", "event_name", FUNNEL_STEPS,
+                            14 * 86_400, ["week", *segment])
+    names = ["entered", "viewed", "carted", "bought"]
+    reached = funnel.groupBy("week", *segment).agg(*[
+        F.max(F.when(F.col("step") == i, F.col("users"))).alias(name) for i, name in enumerate(names, 1)])
+    weeks = weeks.select(F.col("period").alias("week"), *segment, "active_users", F.col("payers").alias("buyers"), "revenue",
+                         "arpu", "arppu")
+    return join_null_safe(weeks, reached, ["week", *segment], "left").fillna(0, names)
+
+
+APP_SEGMENT_DASHBOARD_SQL = """
+WITH e AS (SELECT DISTINCT user_id, event_dt, lower(trim(event_name)) AS event_name, details, received_at FROM app_events),
+s AS (SELECT DISTINCT ON (user_id) user_id, region, device FROM ab_participants ORDER BY user_id, first_date, ab_test, "group"),
+x AS (SELECT e.*, region, device, CAST(date_trunc('week', event_dt) AS DATE) AS week FROM e LEFT JOIN s USING (user_id)),
+m AS (SELECT week, region, device, count(DISTINCT user_id) AS active_users,
+             count(DISTINCT user_id) FILTER (event_name = 'purchase') AS buyers,
+             coalesce(sum(details) FILTER (event_name = 'purchase'), 0) AS revenue FROM x GROUP BY ALL),
+f1 AS (SELECT user_id, min(event_dt) AS t0 FROM e WHERE event_name = 'login' GROUP BY 1),
+f2 AS (SELECT user_id, t0, min(event_dt) AS t FROM e JOIN f1 USING (user_id)
+       WHERE event_name = 'product_page' AND event_dt > t0 AND event_dt <= t0 + INTERVAL 14 DAY GROUP BY 1, 2),
+f3 AS (SELECT user_id, t0, min(event_dt) AS t FROM e JOIN f2 USING (user_id)
+       WHERE event_name = 'product_cart' AND event_dt > t AND event_dt <= t0 + INTERVAL 14 DAY GROUP BY 1, 2),
+f4 AS (SELECT user_id, min(event_dt) AS t FROM e JOIN f3 USING (user_id)
+       WHERE event_name = 'purchase' AND event_dt > t AND event_dt <= t0 + INTERVAL 14 DAY GROUP BY 1),
+f AS (SELECT CAST(date_trunc('week', f1.t0) AS DATE) AS week, region, device, count(*) AS entered, count(f2.user_id) AS viewed,
+             count(f3.user_id) AS carted, count(f4.user_id) AS bought
+      FROM f1 LEFT JOIN s USING (user_id) LEFT JOIN f2 ON f2.user_id = f1.user_id LEFT JOIN f3 ON f3.user_id = f1.user_id
+      LEFT JOIN f4 ON f4.user_id = f1.user_id GROUP BY 1, 2, 3)
+SELECT m.*, revenue / active_users AS arpu, revenue / nullif(buyers, 0) AS arppu, coalesce(entered, 0) AS entered,
+       coalesce(viewed, 0) AS viewed, coalesce(carted, 0) AS carted, coalesce(bought, 0) AS bought
+FROM m LEFT JOIN f ON f.week = m.week AND f.region IS NOT DISTINCT FROM m.region AND f.device IS NOT DISTINCT FROM m.device
+"""

@@ -4,12 +4,13 @@ price as amount); line items stand in for conference talks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumenstat.operators import cohort_retention, days_since_previous, exact_quantiles
+from lumenstat.operators import cohort_retention, customer_base, days_since_previous, exact_quantiles
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
 from lumenstat.operators.marts import expand_sets, rollup_sets
+from lumenstat.operators.ranks import standings
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart
 
@@ -165,3 +166,83 @@ SELECT city, count(DISTINCT c) AS customers, count(*) AS orders, count(gap) AS r
        count(*) FILTER (WHERE gap <= 30) / nullif(count(gap), 0) AS share_within_30d
 FROM x GROUP BY city
 """
+
+
+def _customer_cities(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's city (the customer's nation), NULL when unknown."""
+    customer = read_table(spark, base, "customer").select(F.col("c_custkey").alias("customer"), "c_nationkey")
+    nation = read_table(spark, base, "nation").select("n_nationkey", F.col("n_name").alias("city"))
+    return customer.join(nation, F.col("c_nationkey") == F.col("n_nationkey"), "left").select("customer", "city")
+
+
+def delivery_city_customer_base(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """State of the customer base per city and month, stored for the dashboard:
+    active, new, retained, returned and lapsed customers, customers to date and
+    the share of last month's customers who lapsed. Every city gets all months
+    from the first to the last with deliveries anywhere.
+
+    Orders shrink to one row per customer and month before cities are joined."""
+    months = (read_table(spark, base, "orders").where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+              .select(F.col("o_custkey").alias("customer"), F.trunc(F.to_date("o_orderdate"), "month").alias("day")).distinct())
+    state = customer_base(months.join(_customer_cities(spark, base), "customer", "left"), "customer", "day", "month", ["city"])
+    order = Window.partitionBy("city").orderBy("period")
+    rows = state.select(
+        "city", F.col("period").alias("month"), "active", "new", "retained", "returned", "lapsed",
+        F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("customers_to_date"),
+        safe_div(F.col("lapsed"), F.lag("active").over(order)).alias("lapse_share"))
+    return write_mart(rows, out or job_location(spark, "delivery_city_customer_base", base))
+
+
+DELIVERY_CITY_CUSTOMER_BASE_SQL = """
+WITH o AS (SELECT DISTINCT o_custkey AS c, CAST(date_trunc('month', o_orderdate) AS DATE) AS m FROM orders
+           WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+cc AS (SELECT cu.c_custkey AS c, n.n_name AS city FROM customer cu LEFT JOIN nation n ON n.n_nationkey = cu.c_nationkey),
+x AS (SELECT c, m, city, min(m) OVER (PARTITION BY c) AS f, lag(m) OVER (PARTITION BY c ORDER BY m) AS p,
+             lead(m) OVER (PARTITION BY c ORDER BY m) AS n FROM o LEFT JOIN cc USING (c)),
+a AS (SELECT city, m, count(*) AS active, count(*) FILTER (m = f) AS new,
+             count(*) FILTER (m > f AND p + INTERVAL 1 MONTH = m) AS retained,
+             count(*) FILTER (m > f AND p + INTERVAL 1 MONTH < m) AS returned FROM x GROUP BY city, m),
+l AS (SELECT city, CAST(m + INTERVAL 1 MONTH AS DATE) AS m, count(*) AS lapsed FROM x
+      WHERE n IS NULL OR n > m + INTERVAL 1 MONTH GROUP BY 1, 2),
+g AS (SELECT city, CAST(unnest(generate_series((SELECT min(m) FROM o), (SELECT max(m) FROM o), INTERVAL 1 MONTH)) AS DATE) AS m
+      FROM (SELECT DISTINCT city FROM x)),
+r AS (SELECT g.city, g.m AS month, coalesce(active, 0) AS active, coalesce(new, 0) AS new, coalesce(retained, 0) AS retained,
+             coalesce(returned, 0) AS returned, coalesce(lapsed, 0) AS lapsed
+      FROM g LEFT JOIN a ON a.city IS NOT DISTINCT FROM g.city AND a.m = g.m
+      LEFT JOIN l ON l.city IS NOT DISTINCT FROM g.city AND l.m = g.m)
+SELECT *, CAST(sum(new) OVER w AS BIGINT) AS customers_to_date, lapsed / nullif(lag(active) OVER w, 0) AS lapse_share
+FROM r WINDOW w AS (PARTITION BY city ORDER BY month)
+"""
+
+
+def delivery_customer_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Score every customer from 1 to 5 within their city by how recently, how often
+    and for how much they ordered, for marketing lists. A score is the fifth of
+    the city's customers that the customer stands in; equal values score alike."""
+    orders = read_table(spark, base, "orders").where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+    customers = orders.groupBy(F.col("o_custkey").alias("customer")).agg(
+        F.max(F.to_date("o_orderdate")).alias("last_day"), F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("o_totalprice"), F.lit(0.0)).cast("double").alias("revenue"))
+    customers = customers.join(_customer_cities(spark, base), "customer", "left").withColumns({
+        "recency": F.unix_date("last_day"), "frequency": F.col("orders"), "value": F.round(F.col("revenue") * 100)})
+    names = ["recency", "frequency", "value"]
+    ranked = standings(customers, "customer", names, ["city"])
+
+    def score(name: str):
+        # Customers of the city: those below, those above and the ones with an equal value.
+        return (F.floor(5 * F.col(f"{name}_below") / F.col("rows")) + 1).cast("int").alias(f"{name}_score")
+    return ranked.select(F.col("customer").alias("customer_id"), "city", "last_day", "orders", "revenue", *map(score, names))
+
+
+DELIVERY_CUSTOMER_SCORES_SQL = """
+WITH c AS (SELECT o_custkey AS customer_id, CAST(max(o_orderdate) AS DATE) AS last_day, count(*) AS orders,
+                  coalesce(sum(o_totalprice), 0) AS revenue
+           FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL GROUP BY o_custkey),
+x AS (SELECT c.*, n.n_name AS city, count(*) OVER (PARTITION BY n.n_name) AS n
+      FROM c LEFT JOIN customer ON c_custkey = customer_id LEFT JOIN nation n ON n_nationkey = c_nationkey)
+SELECT customer_id, city, last_day, orders, revenue,
+       CAST(1 + (5 * (rank() OVER (PARTITION BY city ORDER BY last_day) - 1)) // n AS INTEGER) AS recency_score,
+       CAST(1 + (5 * (rank() OVER (PARTITION BY city ORDER BY orders) - 1)) // n AS INTEGER) AS frequency_score,
+       CAST(1 + (5 * (rank() OVER (PARTITION BY city ORDER BY round(revenue * 100)) - 1)) // n AS INTEGER) AS value_score
+FROM x
+"""

@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumenstat.functions.text import locality_key, norm_label
+from lumenstat.functions.text import locality_key, norm_label, yo_to_ye
 from lumenstat.operators import (activity_duration, correlate, describe, filter_outliers, histogram,
                                  impute, missing_profile, seasonality, unit_price_profile)
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
 from lumenstat.operators.marts import expand_sets, rollup_sets
 from lumenstat.operators.ranks import exact_quantiles, grouped_medians
+from lumenstat.operators.spells import merge_spells
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart, write_table
 
@@ -375,3 +376,115 @@ FROM (SELECT a, b,
       FROM (SELECT CAST(last_price AS DOUBLE) AS a, CAST({y} AS DOUBLE) AS b
             FROM (SELECT DISTINCT * FROM listings) WHERE last_price IS NOT NULL AND {y} IS NOT NULL))
 """ for y in CORRELATED)
+
+
+# What tells one home from another.
+HOME = ["home", "rooms", "total_area", "floor", "floors_total", "alone"]
+
+
+def listings_relisting_spells(spark: SparkSession, base: str, gap_days: int = 30) -> DataFrame:
+    """Homes advertised again under a new id, one row per spell on the market.
+
+    Ads show the same home when locality, rooms, area, floor and number of
+    floors are equal; an ad that lacks one of these is a home of its own. An ad
+    that starts at most ``gap_days`` after the latest end of the home's earlier
+    ads continues their spell. Gives the ads of each spell, its days on the
+    market and how the price changed from its first ad to its last.
+    """
+    started = F.to_date("published_at")
+    locality = yo_to_ye(norm_label("locality"))
+    known = F.concat(locality, "rooms", "total_area", "floor", "floors_total").isNotNull()
+    ads = _listings(spark, base).select(
+        "listing_id", "last_price", "rooms", "total_area", "floor", "floors_total", locality.alias("home"),
+        F.when(~known, F.col("listing_id")).alias("alone"), started.alias("start"),
+        F.when(F.col("days_active").isNotNull(), F.date_add(
+            started, F.greatest(F.floor("days_active"), F.lit(0)).cast("int"))).alias("end"))
+    days = ads.groupBy(*HOME, "start").agg(
+        F.count(F.lit(1)).alias("ads"), F.min(F.struct("listing_id", "last_price")).alias("first"),
+        F.max(F.struct("listing_id", "last_price")).alias("last"))
+    spells = merge_spells(ads, HOME, "start", "end", gap_days)
+    per_spell = join_null_safe(days, spells, [*HOME, "start"]).groupBy(*HOME, "spell_start", "spell_end").agg(
+        F.sum("ads").alias("ads"), F.min_by("first", "start").alias("first"), F.max_by("last", "start").alias("last"))
+    return per_spell.select(
+        F.col("first.listing_id").alias("first_listing_id"), "ads", F.col("spell_start").alias("start_day"),
+        F.col("spell_end").alias("end_day"), F.datediff("spell_end", "spell_start").cast("bigint").alias("days_on_market"),
+        F.col("first.last_price").alias("first_price"), F.col("last.last_price").alias("final_price"),
+        (safe_div(F.col("last.last_price"), F.col("first.last_price")) - 1).alias("price_change"))
+
+
+LISTINGS_RELISTING_SPELLS_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (listing_id) listing_id, last_price, rooms, total_area, floor, floors_total,
+                  replace({_LOCALITY_LABEL_SQL}, 'ё', 'е') AS home, CAST(published_at AS DATE) AS s,
+                  CASE WHEN days_active IS NULL THEN DATE '9999-12-31'
+                       ELSE CAST(published_at AS DATE) + CAST(greatest(floor(days_active), 0) AS INTEGER) END AS e
+           FROM listings),
+k AS (SELECT *, CASE WHEN home IS NULL OR rooms IS NULL OR total_area IS NULL OR floor IS NULL OR floors_total IS NULL
+                     THEN listing_id END AS alone FROM a),
+p AS (SELECT *, max(e) OVER (PARTITION BY home, rooms, total_area, floor, floors_total, alone ORDER BY s, listing_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM k),
+g AS (SELECT *, sum(CASE WHEN latest IS NULL OR s - latest > 30 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY home, rooms, total_area, floor, floors_total, alone ORDER BY s, listing_id
+                      ROWS UNBOUNDED PRECEDING) AS spell FROM p)
+SELECT arg_min(listing_id, (s, listing_id)) AS first_listing_id, count(*) AS ads, min(s) AS start_day,
+       nullif(max(e), DATE '9999-12-31') AS end_day, nullif(max(e), DATE '9999-12-31') - min(s) AS days_on_market,
+       arg_min(last_price, (s, listing_id)) AS first_price, arg_max(last_price, (s, listing_id)) AS final_price,
+       CASE WHEN arg_min(last_price, (s, listing_id)) <> 0
+            THEN arg_max(last_price, (s, listing_id)) / arg_min(last_price, (s, listing_id)) - 1 END AS price_change
+FROM g GROUP BY home, rooms, total_area, floor, floors_total, alone, spell
+"""
+
+
+def listings_removal_seasonality(spark: SparkSession, base: str) -> DataFrame:
+    """Ads removed against ads published per calendar month, to show the seasons of
+    sales: mean monthly numbers over the years in range, how removals compare with
+    their average month, and median price per square metre and mean area of both.
+    The range runs from the first to the last month with a publication.
+
+    Each ad enters both calendars: as published, and as removed if it was. A
+    removal that counts nothing stands on its publication day, so both calendars
+    have the same range.
+    """
+    published = F.to_date("published_at")
+    removed = F.when(F.col("days_active") >= 0, F.date_add(published, F.floor("days_active").cast("int")))
+    ads = _listings(spark, base).select(
+        published.alias("published"), removed.alias("removed"), "total_area",
+        F.when((F.col("last_price") > 0) & (F.col("total_area") > 0), F.col("last_price") / F.col("total_area")).alias("ppm"))
+    last = ads.agg(F.last_day(F.max("published")).alias("last"))
+    entry = lambda kind, day, n: F.struct(F.lit(kind).alias("kind"), day.alias("day"), F.lit(n).alias("n"))
+    entries = F.array(entry("published", F.col("published"), 1), entry("removed", F.col("published"), 0),
+                      entry("removed", F.col("removed"), 1))
+    rows = (ads.join(F.broadcast(last), on=F.lit(True)).select("total_area", "ppm", "last", F.explode(entries).alias("e"))
+            .select("total_area", "ppm", "last", "e.*").where(F.col("day") <= F.col("last")))
+    means = seasonality(rows, "day", ["kind"], measure="n")
+    priced = rows.where((F.col("n") == 1) & F.col("ppm").isNotNull()).withColumn("month", F.month("day"))
+    keys = ["kind", "month"]
+    areas = priced.groupBy(*keys).agg(F.avg("total_area").alias("area"))
+    medians = exact_quantiles(priced, "ppm", [0.5], ["median_ppm"], keys)
+    out = means.join(areas, keys, "left").join(medians, keys, "left")
+
+    def of(kind: str, column: str):
+        return F.max(F.when(F.col("kind") == kind, F.col(column)))
+    return out.groupBy("month").agg(
+        of("published", "mean_new").alias("published"), of("removed", "mean_new").alias("removed"),
+        of("removed", "ratio").alias("removed_ratio"), of("published", "median_ppm").alias("published_ppm"),
+        of("removed", "median_ppm").alias("removed_ppm"), of("published", "area").alias("published_area"),
+        of("removed", "area").alias("removed_area"))
+
+
+LISTINGS_REMOVAL_SEASONALITY_SQL = """
+WITH l AS (SELECT DISTINCT ON (listing_id) CAST(published_at AS DATE) AS p, total_area AS area,
+                  CASE WHEN days_active >= 0 THEN CAST(published_at AS DATE) + CAST(floor(days_active) AS INTEGER) END AS r,
+                  CASE WHEN last_price > 0 AND total_area > 0 THEN last_price / total_area END AS ppm FROM listings),
+cal AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(p)) FROM l), (SELECT date_trunc('month', max(p)) FROM l),
+                                      INTERVAL 1 MONTH)) AS m),
+e AS (SELECT 'p' AS kind, date_trunc('month', p) AS m, area, ppm FROM l
+      UNION ALL SELECT 'r', date_trunc('month', r), area, ppm FROM l WHERE date_trunc('month', r) <= (SELECT max(m) FROM cal)),
+c AS (SELECT cal.m, count(*) FILTER (kind = 'p') AS p, count(*) FILTER (kind = 'r') AS r FROM cal LEFT JOIN e USING (m) GROUP BY cal.m),
+a AS (SELECT month(m) AS month, avg(p) AS published, avg(r) AS removed FROM c GROUP BY 1),
+q AS (SELECT month(m) AS month, quantile_cont(ppm, 0.5) FILTER (kind = 'p') AS published_ppm,
+             quantile_cont(ppm, 0.5) FILTER (kind = 'r') AS removed_ppm, avg(area) FILTER (kind = 'p') AS published_area,
+             avg(area) FILTER (kind = 'r') AS removed_area FROM e WHERE ppm IS NOT NULL GROUP BY 1)
+SELECT CAST(a.month AS INTEGER) AS month, published, removed, removed / nullif(avg(removed) OVER (), 0) AS removed_ratio,
+       published_ppm, removed_ppm, published_area, removed_area
+FROM a LEFT JOIN q USING (month)
+"""

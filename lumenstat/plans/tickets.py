@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lumenstat.functions.dates import days_between, iso_weekday, month_start, periods_between, week_start
 from lumenstat.operators import (audience_overlap, compare_segments, demand_dynamics, join_audit, popularity,
-                                 rank_test)
-from lumenstat.operators.common import safe_div
+                                 rank_test, reach_share, slice_period)
+from lumenstat.operators.common import join_null_safe, safe_div
 from lumenstat.operators.marts import cube_sets, expand_sets
+from lumenstat.operators.ranks import exact_quantiles, standings
 from lumenstat.plans._sql import join_audit_sql, normal_upper_sql
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart, write_table
@@ -425,3 +426,92 @@ SELECT first_device, first_event_type, count(*) AS buyers,
        count(*) FILTER (WHERE days <= 90) / count(*) AS share_90d
 FROM u GROUP BY ALL
 """
+
+
+def ticket_show_sellout_pace(spark: SparkSession, base: str) -> DataFrame:
+    """How fast shows sell: days from a show's first order to the first day by whose
+    end half of its tickets were sold, next to the median over shows of the same
+    event type and city.
+
+    Orders are added up per show and day before shows are joined and running
+    totals taken, so one show with most orders is no more work than another.
+    """
+    orders = read_table(spark, base, "ticket_orders").select("order_id", "show_id", "created_ts", "tickets_count")
+    days = (orders.dropDuplicates(["order_id"]).groupBy("show_id", F.to_date("created_ts").alias("day"))
+            .agg(F.sum("tickets_count").alias("tickets")))
+    pace = reach_share(days, ["show_id"], "day", "tickets", 0.5)
+    shows = read_table(spark, base, "shows").select("show_id", "event_type", "city")
+    pace = pace.join(shows, "show_id").withColumn("days_to_half", F.datediff("reached", "first_period"))
+    peers = ["event_type", "city"]
+    medians = exact_quantiles(pace, "days_to_half", [0.5], ["peer_median_days"], peers)
+    return join_null_safe(pace, medians, peers, "left").select(
+        "show_id", *peers, F.col("first_period").alias("first_day"), F.col("total").alias("tickets"),
+        F.col("reached").alias("half_day"), "days_to_half", "peer_median_days")
+
+
+TICKET_SHOW_SELLOUT_PACE_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, show_id, CAST(created_ts AS DATE) AS day, tickets_count FROM ticket_orders),
+d AS (SELECT show_id, day, sum(tickets_count) AS n FROM o GROUP BY show_id, day),
+r AS (SELECT *, sum(n) OVER (PARTITION BY show_id ORDER BY day) AS sold, sum(n) OVER (PARTITION BY show_id) AS tickets FROM d),
+p AS (SELECT show_id, min(day) AS first_day, CAST(any_value(tickets) AS BIGINT) AS tickets,
+             min(CASE WHEN 2 * sold >= tickets THEN day END) AS half_day FROM r GROUP BY show_id),
+s AS (SELECT p.show_id, event_type, city, first_day, tickets, half_day, CAST(half_day - first_day AS INTEGER) AS days_to_half
+      FROM p JOIN shows USING (show_id))
+SELECT *, quantile_cont(days_to_half, 0.5) OVER (PARTITION BY event_type, city) AS peer_median_days FROM s
+"""
+
+
+SUMMER = ("2025-06-01", "2025-09-01")
+SEASON_DIMENSIONS = ["event_type", "city", "venue_name", "organizer"]
+
+
+def ticket_season_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How autumn shifts ticket sales between event types, cities, venues and
+    organizers, next to summer: tickets, revenue and share of revenue per
+    season, the change of share and of the price of a ticket, and the place by
+    autumn revenue and tickets. Orders in roubles; unknown shows are left out.
+
+    Orders are added up per show in one pass over both seasons, and the sums,
+    not the orders, are counted once for each dimension.
+    """
+    orders = slice_period(read_table(spark, base, "ticket_orders"), "created_ts", SUMMER[0], AUTUMN[1],
+                          where=F.col("currency_code") == "rub")
+    orders = orders.select("order_id", "show_id", "created_ts", "tickets_count", "revenue").dropDuplicates(["order_id"])
+    sums = {f"{season}_{name}": F.coalesce(F.sum(F.when(_between("created_ts", bounds), F.col(column))), F.lit(0))
+            for season, bounds in (("summer", SUMMER), ("autumn", AUTUMN))
+            for name, column in (("tickets", "tickets_count"), ("revenue", "revenue"))}
+    shows = read_table(spark, base, "shows").select("show_id", *SEASON_DIMENSIONS)
+    per_show = orders.groupBy("show_id").agg(*[total.alias(name) for name, total in sums.items()]).join(shows, "show_id")
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in SEASON_DIMENSIONS])
+    values = (per_show.select(*sums, F.explode(pairs).alias("pair")).groupBy("pair.dimension", "pair.value")
+              .agg(*[F.sum(name).alias(name) for name in sums]))
+    totals = values.groupBy("dimension").agg(F.sum("summer_revenue").alias("__summer"), F.sum("autumn_revenue").alias("__autumn"))
+    ranked = standings(values.withColumns({"revenue": F.round(F.col("autumn_revenue") * 100), "tickets": F.col("autumn_tickets"),
+                                           "pair": F.struct("dimension", "value")}), "pair", ["revenue", "tickets"], ["dimension"])
+    shares = [safe_div(F.col(f"{season}_revenue"), F.col(f"__{season}")) for season in ("summer", "autumn")]
+    prices = [safe_div(F.col(f"{season}_revenue"), F.col(f"{season}_tickets")) for season in ("summer", "autumn")]
+    return ranked.join(totals, "dimension").select(
+        "dimension", "value", "summer_tickets", "autumn_tickets", "summer_revenue", "autumn_revenue",
+        shares[0].alias("summer_share"), shares[1].alias("autumn_share"), (shares[1] - shares[0]).alias("share_change"),
+        (safe_div(prices[1], prices[0]) - 1).alias("price_change"),
+        (F.col("revenue_above") + 1).alias("revenue_rank"), (F.col("tickets_above") + 1).alias("tickets_rank"))
+
+
+TICKET_SEASON_MIX_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) order_id, show_id, created_ts >= TIMESTAMP '2025-09-01' AS autumn, tickets_count AS n, revenue AS r
+           FROM ticket_orders WHERE currency_code = 'rub' AND created_ts >= TIMESTAMP '2025-06-01' AND created_ts < TIMESTAMP '2025-11-01'),
+j AS (SELECT * FROM o JOIN shows USING (show_id)),
+l AS (SELECT 'event_type' AS dimension, event_type AS value, autumn, n, r FROM j UNION ALL SELECT 'city', city, autumn, n, r FROM j
+      UNION ALL SELECT 'venue_name', venue_name, autumn, n, r FROM j UNION ALL SELECT 'organizer', organizer, autumn, n, r FROM j),
+v AS (SELECT dimension, value, CAST(coalesce(sum(n) FILTER (NOT autumn), 0) AS BIGINT) AS summer_tickets,
+             CAST(coalesce(sum(n) FILTER (autumn), 0) AS BIGINT) AS autumn_tickets,
+             coalesce(sum(r) FILTER (NOT autumn), 0) AS summer_revenue, coalesce(sum(r) FILTER (autumn), 0) AS autumn_revenue
+      FROM l GROUP BY dimension, value),
+s AS (SELECT *, summer_revenue / nullif(sum(summer_revenue) OVER d, 0) AS summer_share,
+             autumn_revenue / nullif(sum(autumn_revenue) OVER d, 0) AS autumn_share FROM v WINDOW d AS (PARTITION BY dimension))
+SELECT *, autumn_share - summer_share AS share_change,
+       (autumn_revenue / nullif(autumn_tickets, 0)) / nullif(summer_revenue / nullif(summer_tickets, 0), 0) - 1 AS price_change,
+       rank() OVER (PARTITION BY dimension ORDER BY round(autumn_revenue * 100) DESC) AS revenue_rank,
+       rank() OVER (PARTITION BY dimension ORDER BY autumn_tickets DESC) AS tickets_rank
+FROM s
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumenstat.functions.hours import WEEK_HOURS, week_hours
 from lumenstat.functions.text import contains_ci, norm_label
 from lumenstat.operators import (category_share, crosstab, deduplicate, market_structure,
                                  opportunity_rank, top_k)
@@ -312,3 +313,61 @@ SELECT district, category_norm AS category, count(*) AS venues,
        count(*) FILTER (WHERE contains(lower(hours), 'круглосуточно')) / count(*) AS share
 FROM v GROUP BY district, category_norm
 """
+
+
+def venue_open_hours_map(spark: SparkSession, base: str) -> DataFrame:
+    """Venues open in each hour of the week per district and category, to find times
+    with little competition: ``known`` venues with readable opening hours, ``open``
+    ones at the hour's first minute and their share.
+
+    Venues are counted per distinct text first, so each text is read once per
+    district and category and its hours are not repeated for every venue.
+    """
+    keys = ["district", "category"]
+    texts = (read_table(spark, base, "venues").select("district", norm_label("category").alias("category"), "hours")
+             .groupBy(*keys, "hours").agg(F.count(F.lit(1)).alias("venues")).withColumn("at", week_hours("hours")))
+    known = texts.groupBy(*keys).agg(F.coalesce(F.sum(F.when(F.col("at").isNotNull(), F.col("venues"))), F.lit(0)).alias("known"))
+    grid = known.withColumn("at", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
+    counts = (texts.select(*keys, "venues", F.explode("at").alias("at")).groupBy(*keys, "at")
+              .agg(F.sum("venues").alias("open")))
+    out = join_null_safe(grid, counts, [*keys, "at"], "left").fillna({"open": 0})
+    return out.select(*keys, (F.floor(F.col("at") / 24) + 1).cast("int").alias("weekday"),
+                      (F.col("at") % 24).cast("int").alias("hour"), "known", "open",
+                      safe_div(F.col("open"), F.col("known")).alias("share"))
+
+
+# Each part of a text as days, times and break; hours are judged at their first minute.
+_SQL_DAY = "(?:пн|вт|ср|чт|пт|сб|вс)"
+_SQL_PART = (f"^\\s*(ежедневно|{_SQL_DAY}(?:-{_SQL_DAY})?(?:,\\s*{_SQL_DAY}(?:-{_SQL_DAY})?)*),?\\s*"
+             "(круглосуточно|(\\d\\d:\\d\\d)–(\\d\\d:\\d\\d))(?:,\\s*перерыв (\\d\\d:\\d\\d)–(\\d\\d:\\d\\d))?\\s*$")
+
+VENUE_OPEN_HOURS_MAP_SQL = f"""
+WITH v AS (SELECT venue_id, district, lower(regexp_replace(trim(category), '\\s+', ' ', 'g')) AS category, lower(hours) AS hours
+           FROM venues),
+p AS (SELECT venue_id, unnest(string_split(hours, ';')) AS part FROM v),
+ok AS (SELECT venue_id FROM p GROUP BY venue_id HAVING bool_and(regexp_matches(part, '{_SQL_PART}'))),
+x AS (SELECT venue_id, regexp_extract(part, '{_SQL_PART}', 1) AS days, regexp_extract(part, '{_SQL_PART}', 2) AS times,
+             regexp_extract(part, '{_SQL_PART}', 3) AS o, regexp_extract(part, '{_SQL_PART}', 4) AS c,
+             regexp_extract(part, '{_SQL_PART}', 5) AS b1, regexp_extract(part, '{_SQL_PART}', 6) AS b2
+      FROM p SEMI JOIN ok USING (venue_id)),
+d AS (SELECT x.*, unnest(range(0, 7)) AS day FROM x),
+n AS (SELECT venue_id, day,
+             CASE WHEN times = 'круглосуточно' THEN 0 ELSE CAST(o[1:2] AS INTEGER) * 60 + CAST(o[4:5] AS INTEGER) END AS a,
+             CASE WHEN times = 'круглосуточно' THEN 1440 ELSE CAST(c[1:2] AS INTEGER) * 60 + CAST(c[4:5] AS INTEGER) END AS z,
+             CASE WHEN b1 <> '' THEN CAST(b1[1:2] AS INTEGER) * 60 + CAST(b1[4:5] AS INTEGER) END AS q,
+             CASE WHEN b2 <> '' THEN CAST(b2[1:2] AS INTEGER) * 60 + CAST(b2[4:5] AS INTEGER) END AS r
+      FROM d
+      WHERE days = 'ежедневно' OR len(list_filter(string_split(days, ','), lambda s: day BETWEEN
+              list_position(['пн', 'вт', 'ср', 'чт', 'пт', 'сб', 'вс'], trim(string_split(s, '-')[1])) - 1
+              AND list_position(['пн', 'вт', 'ср', 'чт', 'пт', 'сб', 'вс'], trim(string_split(s, '-')[-1])) - 1)) > 0),
+h AS (SELECT DISTINCT venue_id, (day * 24 + t) % 168 AS slot
+      FROM (SELECT *, unnest(range(0, 48)) AS t FROM n)
+      WHERE t * 60 >= a AND t * 60 < CASE WHEN z <= a THEN z + 1440 ELSE z END
+        AND NOT coalesce(t * 60 >= q AND t * 60 < r, false)),
+g AS (SELECT district, category, count(ok.venue_id) AS known FROM v LEFT JOIN ok USING (venue_id) GROUP BY ALL),
+o AS (SELECT district, category, slot, count(*) AS open FROM h JOIN v USING (venue_id) GROUP BY ALL)
+SELECT g.district, g.category, CAST(i.slot // 24 + 1 AS INTEGER) AS weekday, CAST(i.slot % 24 AS INTEGER) AS hour, known,
+       coalesce(open, 0) AS open, CASE WHEN known > 0 THEN coalesce(open, 0) / known END AS share
+FROM g CROSS JOIN (SELECT unnest(range(0, 168)) AS slot) i
+LEFT JOIN o ON o.district IS NOT DISTINCT FROM g.district AND o.category IS NOT DISTINCT FROM g.category AND o.slot = i.slot
+"""
