@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenstat.operators.common import as_list, join_null_safe
+from lumenstat.operators.marts import subtotals
 
 LEAST_BUCKETS = 64
 
@@ -79,10 +80,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     statistics. One row per group with at least one non-NULL value; join it
     back for groups without values.
     """
-    by = as_list(by)
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    base = df.select(*by, F.col(value).cast("double").alias("__v"))
-    ranks = value_ranks(distinct_counts(base, "__v", by), "__v", "cnt", by, buckets)
+    base = df.select(*as_list(by), F.col(value).cast("double").alias("__v"))
+    return quantiles_of_counts(distinct_counts(base, "__v", by), "__v", probs, names, by, buckets)
+
+
+def quantiles_of_counts(counts: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
+                        by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+    """:func:`exact_quantiles` of a table with one row per distinct (by, value) and the
+    number of rows as ``cnt``."""
+    by = as_list(by)
+    ranks = value_ranks(counts, value, "cnt", by, buckets).withColumnRenamed(value, "__v")
     hits: list[Column] = []
     aggs: list[Column] = []
     upper = F.col("below") + F.col("cnt")
@@ -115,7 +123,7 @@ def mid_ranks(counts: DataFrame, value: str, count_col: str = "cnt",
 
 
 def grouped_medians(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = (),
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int | None = None, sets: Sequence[Sequence[str]] | None = None) -> DataFrame:
     """Exact medians of several columns per group, ranked in one pass.
 
     ``columns`` maps an output name to a source column. The columns are
@@ -124,12 +132,20 @@ def grouped_medians(df: DataFrame, columns: Mapping[str, str], by: Sequence[str]
     are asked for; a small pivot over one row per (group, measure) turns them
     back into columns. One row per group with any non-NULL value; a measure
     without values in a group is NULL there.
+
+    ``sets`` are grouping sets of ``by``: the result then has medians at each of these
+    levels and their ``grouping_id``. Rows are counted per distinct value at the
+    finest level, and only the counts are added up again.
     """
     by = as_list(by)
     pairs = [F.struct(F.lit(name).alias("__measure"), F.col(src).cast("double").alias("__value"))
              for name, src in columns.items()]
     long = df.select(*by, F.explode(F.array(*pairs)).alias("__p")).select(*by, "__p.*")
-    med = exact_quantiles(long, "__value", [0.5], ["__median"], by + ["__measure"], buckets)
+    counts = distinct_counts(long, "__value", [*by, "__measure"])
+    if sets is not None:
+        counts = subtotals(counts, by, sets, ["cnt"], ["__measure", "__value"])
+        by = [*by, "grouping_id"]
+    med = quantiles_of_counts(counts, "__value", [0.5], ["__median"], [*by, "__measure"], buckets)
     return med.groupBy(*by).agg(*[F.max(F.when(F.col("__measure") == name, F.col("__median"))).alias(name)
                                   for name in columns])
 

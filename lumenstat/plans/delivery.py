@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.operators import cohort_retention, customer_base, days_since_previous, exact_quantiles
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
-from lumenstat.operators.marts import expand_sets, rollup_sets
+from lumenstat.operators.marts import rollup_sets, subtotals
 from lumenstat.operators.ranks import standings
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart
@@ -32,18 +32,14 @@ def delivery_mart(spark: SparkSession, base: str, out: str | None = None) -> Dat
     total: active and new customers, orders, revenue, average order and the
     share of customers with two or more orders, computed afresh per row.
 
-    Rows are expanded per level, reduced to one row per (level, customer),
-    then counted, so distinct and repeat counts never need a per-level
-    distinct aggregate over all orders. Written partitioned by month."""
-    d = deliveries(spark, base)
-    first = d.where(F.col("customer").isNotNull()).groupBy("customer").agg(F.min("month").alias("__first"))
-    rows = d.join(first, on="customer", how="left")
-    dims = ["city", "month"]
-    levels = expand_sets(rows, dims, rollup_sets(dims), ["customer", "amount", "__first"])
-    per_customer = levels.groupBy(*dims, "grouping_id", "customer").agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("amount").alias("__rev"),
-        F.max((F.col("grouping_id") != 0) | F.coalesce(F.col("__first") == F.col("month"), F.lit(False)))
-        .alias("__new"))
+    Orders shrink to one row per (city, month, customer), which is then added
+    up per level and customer and counted. Written partitioned by month."""
+    dims, sums = ["city", "month"], ["__n", "__rev"]
+    finest = deliveries(spark, base).groupBy(*dims, "customer").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("amount").alias("__rev"))
+    first = finest.where(F.col("customer").isNotNull()).groupBy("customer").agg(F.min("month").alias("__first"))
+    per_customer = subtotals(finest, dims, rollup_sets(dims), sums, ["customer"]).join(first, "customer", "left").withColumn(
+        "__new", (F.col("grouping_id") != 0) | F.coalesce(F.col("__first") == F.col("month"), F.lit(False)))
     known = F.col("customer").isNotNull()
     mart = per_customer.groupBy(*dims, "grouping_id").agg(
         count_where(known).alias("active"), count_where(known & F.col("__new")).alias("new"),
@@ -111,12 +107,14 @@ def conference_mart(spark: SparkSession, base: str) -> DataFrame:
         F.col("p_type").alias("topic"), F.col("l_partkey").alias("speaker_id"), F.col("l_quantity").alias("views"),
         F.col("l_suppkey").alias("__conference"))
     dims = ["year", "conference_id", "topic"]
-    rows = expand_sets(talks, dims, [["year"], ["year", "conference_id"], ["topic"]],
-                       ["speaker_id", "views", "__conference"])
-    return rows.groupBy(*dims, "grouping_id").agg(
-        F.count_distinct("__conference").alias("conferences"), F.count(F.lit(1)).alias("talks"),
+    people = ["__conference", "speaker_id"]
+    finest = talks.groupBy(*dims, *people).agg(
+        F.count(F.lit(1)).alias("talks"), F.sum("views").alias("views"), F.count("views").alias("viewed"))
+    per_speaker = subtotals(finest, dims, [["year"], ["year", "conference_id"], ["topic"]], ["talks", "views", "viewed"], people)
+    return per_speaker.groupBy(*dims, "grouping_id").agg(
+        F.count_distinct("__conference").alias("conferences"), F.sum("talks").alias("talks"),
         F.count_distinct("speaker_id").alias("speakers"), F.sum("views").alias("views_total"),
-        F.avg("views").alias("views_mean")).withColumn("grouping_id", F.col("grouping_id").cast("int"))
+        safe_div(F.sum("views"), F.sum("viewed")).alias("views_mean")).withColumn("grouping_id", F.col("grouping_id").cast("int"))
 
 
 CONFERENCE_MART_SQL = """

@@ -10,7 +10,7 @@ from lumenstat.functions.text import locality_key, norm_label, yo_to_ye
 from lumenstat.operators import (activity_duration, correlate, describe, filter_outliers, histogram,
                                  impute, missing_profile, seasonality, unit_price_profile)
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
-from lumenstat.operators.marts import expand_sets, rollup_sets
+from lumenstat.operators.marts import rollup_sets, subtotals
 from lumenstat.operators.ranks import exact_quantiles, grouped_medians
 from lumenstat.operators.spells import merge_spells
 from lumenstat.session import job_location
@@ -152,16 +152,16 @@ def _kind_month_ads(spark: SparkSession, base: str) -> DataFrame:
 def listings_market_mart(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Dashboard table by locality kind ('main' = the most frequent normalised
     locality, else 'region') and publication month, with a subtotal per kind
-    and a grand total. Every statistic is computed afresh per level. Written
+    and a grand total, exact at every level. Written
     partitioned by period; a rerun replaces only the periods it supplies."""
     ads = _kind_month_ads(spark, base)
     dims = ["area_kind", "period"]
-    rows = expand_sets(ads, dims, rollup_sets(dims), ["days_active", "__ppm"])
-    keys = dims + ["grouping_id"]
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("ads"), safe_div(F.count("days_active"), F.count(F.lit(1))).alias("share_closed"))
-    medians = grouped_medians(rows, {"median_days": "days_active", "median_ppm": "__ppm"}, keys)
-    mart = join_null_safe(counts, medians, keys, "left")
+    levels = rollup_sets(dims)
+    finest = ads.groupBy(*dims).agg(F.count(F.lit(1)).alias("ads"), F.count("days_active").alias("closed"))
+    counts = subtotals(finest, dims, levels, ["ads", "closed"]).withColumn(
+        "share_closed", safe_div(F.col("closed"), F.col("ads")))
+    medians = grouped_medians(ads, {"median_days": "days_active", "median_ppm": "__ppm"}, dims, sets=levels)
+    mart = join_null_safe(counts, medians, [*dims, "grouping_id"], "left")
     mart = mart.select("area_kind", "period", F.col("grouping_id").cast("int").alias("grouping_id"),
                        "ads", "share_closed", "median_days", "median_ppm")
     path = out or job_location(spark, "listings_market_mart", base)

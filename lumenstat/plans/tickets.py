@@ -11,7 +11,7 @@ from lumenstat.functions.dates import days_between, iso_weekday, month_start, pe
 from lumenstat.operators import (audience_overlap, compare_segments, demand_dynamics, join_audit, popularity,
                                  rank_test, reach_share, slice_period)
 from lumenstat.operators.common import join_null_safe, safe_div
-from lumenstat.operators.marts import cube_sets, expand_sets
+from lumenstat.operators.marts import cube_sets, subtotals
 from lumenstat.operators.ranks import exact_quantiles, standings
 from lumenstat.plans._sql import join_audit_sql, normal_upper_sql
 from lumenstat.session import job_location
@@ -196,16 +196,19 @@ FROM z
 def ticket_dashboard_mart(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Dashboard table of rouble orders by event type, device and week with
     every subtotal of the cube: revenue, orders, tickets, distinct buyers and
-    average order, computed afresh per row. Written partitioned by week; a
+    average order. Orders shrink to one row per buyer and finest cell before
+    subtotals are made. Written partitioned by week; a
     rerun replaces only the weeks it supplies."""
     facts = _rub_orders_with_shows(spark, base).select(
         "event_type", F.col("device_norm").alias("device"), week_start("created_ts").alias("week"),
         "user_id", "revenue", "tickets_count")
     dims = ["event_type", "device", "week"]
-    rows = expand_sets(facts, dims, cube_sets(dims), ["user_id", "revenue", "tickets_count"])
-    mart = rows.groupBy(*dims, "grouping_id").agg(
-        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"),
-        F.sum("tickets_count").cast("bigint").alias("tickets"), F.count_distinct("user_id").alias("buyers"))
+    finest = facts.groupBy(*dims, "user_id").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"), F.sum("tickets_count").alias("tickets"))
+    per_buyer = subtotals(finest, dims, cube_sets(dims), ["revenue", "orders", "tickets"], ["user_id"])
+    mart = per_buyer.groupBy(*dims, "grouping_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"),
+        F.sum("tickets").cast("bigint").alias("tickets"), F.count("user_id").alias("buyers"))
     mart = mart.select(*dims, F.col("grouping_id").cast("int").alias("grouping_id"), "revenue", "orders",
                        "tickets", "buyers", safe_div(F.col("revenue"), F.col("orders")).alias("avg_order"))
     path = out or job_location(spark, "ticket_dashboard_mart", base)
