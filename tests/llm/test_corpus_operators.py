@@ -121,12 +121,41 @@ def test_top_k_is_exact(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def _sources(count):
+    """Numbers of blocks and weights from tiny to half of everything; some sources run out early."""
+    pick = random.Random(count)
+    weights = [10 ** pick.uniform(-4, 0) for _ in range(count)]
+    weights[0] = sum(weights[1:]) or 1
+    return [max(1, int(60_000 * w / weights[0] * pick.choice([0.3, 1, 1]))) for w in weights], weights
+
+
+@pytest.mark.parametrize("count", [1, 3, 1000, 5000])
+def test_every_source_is_within_a_block_of_its_target_at_every_place(count):
+    blocks, weights = ([999_000 // 3] * 3, [1, 1, 1]) if count == 3 else _sources(count)
+    places = mixing.schedule(blocks, weights)
+    assert np.array_equal(np.sort(np.concatenate(places)), np.arange(sum(blocks)))
+    # Targets: step by step, sources that last share the next place by weight. Between two places where a
+    # source has a block, its lead is largest right after the first and smallest right before the second.
+    share, left = np.array(weights) / sum(weights), np.array(blocks, float)
+    ends = np.zeros(sum(blocks) + 1)
+    level, lasting = 0.0, np.argsort(left / share)
+    weight = np.append(np.cumsum(share[lasting][::-1])[::-1], 0)
+    done = 0
+    for place in range(1, len(ends)):
+        room = 1.0
+        while done < count and (step := left[lasting[done]] / share[lasting[done]] - level) * weight[done] <= room:
+            room -= step * weight[done]
+            level += step
+            done += 1
+        level += room / weight[done] if done < count else 0
+        ends[place] = level
+    for i, own in enumerate(places):
+        target = np.minimum(share[i] * ends, blocks[i])
+        number = np.arange(blocks[i])
+        assert np.all(number + 1 - target[own + 1] < 1 + 1e-4) and np.all(target[own] - number < 1 + 1e-4)
+
+
 def test_sources_keep_to_their_targets(spark):
-    weights = {"a": 500, "b": 300, "c": 199, "d": 1}
-    seen = Counter()
-    for step, source in enumerate(mixing.interleave(weights), 1):
-        seen[source] += 1
-        assert all(abs(seen[s] - step * w / 1000) < 1 for s, w in weights.items())
     rows = [(i, "big" if i % 3 else None, "word " * 20) for i in range(600)]
     placed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"),
                                 {"big": 1, None: 1}, block_chars=1000).collect()
