@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenstat.llm.scans import chunks, cut, once, running
+
 START, MIDDLE, STOP = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # Strings that steer common chat models. Inside a text a backslash behind their
 # first character disarms them; one more is added where some stand already.
@@ -108,16 +110,15 @@ def format_chats(records: DataFrame, record: str = "record", layouts=LAYOUTS) ->
         F.concat(F.lit(START), escape(t["role"]), F.lit(MIDDLE)).alias("head"), escape(t["text"]).alias("text"),
         (t["role"] == "assistant").alias("learn")))
     turned = turned.withColumn("_parts", parts)
-    none = F.array().cast("array<struct<start: int, end: int>>")
+    lengths = F.transform("_parts", lambda p: F.length(p["head"]) + F.length(p["text"]) + len(STOP))
 
-    def walk(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.length(part["head"])
-        end = start + F.length(part["text"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        return F.struct((end + len(STOP)).alias("at"),
-                        F.when(part["learn"], F.array_append(acc["loss"], span)).otherwise(acc["loss"]).alias("loss"))
+    def spans(starts: Column) -> Column:
+        def span(part: Column, i: Column) -> Column:
+            start = F.get(starts, i) + F.length(part["head"])
+            return F.when(part["learn"], F.struct(start.alias("start"), (start + F.length(part["text"])).alias("end")))
+        return F.filter(F.transform("_parts", span), lambda s: s.isNotNull())
 
-    loss = F.aggregate("_parts", F.struct(F.lit(0).alias("at"), none.alias("loss")), walk, lambda acc: acc["loss"])
+    loss = F.when(F.col("_parts").isNotNull(), once(running(lengths), spans))
     text = F.array_join(F.transform("_parts", lambda p: F.concat(p["head"], p["text"], F.lit(STOP))), "")
     return turned.withColumn("formatted", text).withColumn("loss", loss).drop("_parts", "turns")
 
@@ -134,8 +135,8 @@ def read_turns(formatted: Column) -> Column:
 
 def learnt_text(formatted: Column, loss: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between."""
-    return F.array_join(F.transform(loss, lambda s: unescape(
-        F.substr(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    return once(chunks(formatted), lambda pieces: F.array_join(F.transform(
+        loss, lambda s: unescape(cut(pieces, s["start"], s["end"]))), ""))
 
 
 def summarize_chats(records: DataFrame, key: str = "conv_id", record: str = "record") -> DataFrame:

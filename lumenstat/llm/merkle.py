@@ -14,17 +14,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lumenstat.llm.scans import once
+
 # A piece ends at the first punctuation mark after 24 characters, with its line, or after 160 characters.
 PIECE = r"[^\n]{24,158}?(?:\n|[.,;:!?]\n?)|[^\n]{0,159}\n|[^\n]{1,160}"
 # One line in so many ends a section.
 SECTION = 16
 
 
-def _once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is worked out once, however often it is used."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _runs(items: Column, closes: Callable[[Column], Column], of: Column) -> Column:
     """The elements of ``of`` as consecutive runs. A run ends where ``closes`` holds
     for the element of ``items`` at the same place."""
@@ -34,7 +31,7 @@ def _runs(items: Column, closes: Callable[[Column], Column], of: Column) -> Colu
     def cut(ends: Column) -> Column:
         before = lambda k: F.coalesce(F.get(ends, k - 1), F.lit(0))
         return F.transform(ends, lambda end, k: F.slice(of, before(k) + 1, end - before(k)))
-    return _once(ends, cut)
+    return once(ends, cut)
 
 
 def merkle_tree(text: Column | str) -> Column:
@@ -45,7 +42,7 @@ def merkle_tree(text: Column | str) -> Column:
 
     def lines(words: Column) -> Column:
         pieces = F.transform(words, lambda w: F.xxhash64(w))
-        runs = _once(pieces, lambda pieces: _runs(words, lambda w: w.endswith("\n"), pieces))
+        runs = once(pieces, lambda pieces: _runs(words, lambda w: w.endswith("\n"), pieces))
         return F.transform(runs, lambda p: F.struct(F.xxhash64(p).alias("digest"), p.alias("pieces")))
 
     def sections(lines: Column) -> Column:
@@ -55,7 +52,7 @@ def merkle_tree(text: Column | str) -> Column:
     def tree(sections: Column) -> Column:
         digests = F.array_join(F.transform(sections["digest"], lambda d: F.hex(d)), ",")
         return F.struct(F.md5(digests.cast("binary")).alias("root"), sections.alias("sections"))
-    return _once(_once(_once(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lines), sections), tree)
+    return once(once(once(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lines), sections), tree)
 
 
 def fingerprint(tree: Column) -> Column:
@@ -78,7 +75,7 @@ def likeness(left: Column, right: Column) -> Column:
         kept = _pieces(F.filter(left["sections"], lambda s: F.array_contains(both, s["digest"])))
         return F.size(F.array_union(kept, F.array_intersect(*changed)))
     either = sum(F.size(F.array_distinct(_pieces(t["sections"]))) for t in (left, right))
-    shared = _once(F.array_intersect(left["sections"]["digest"], right["sections"]["digest"]), common)
+    shared = once(F.array_intersect(left["sections"]["digest"], right["sections"]["digest"]), common)
     return F.when(left["root"] == right["root"], 1.0).otherwise(2 * shared / either)
 
 
@@ -94,4 +91,4 @@ def first_change(left: Column, right: Column) -> Column:
                 for t in (left, right)]
         return before + first(*here)
     section = first(left["sections"]["digest"], right["sections"]["digest"])
-    return F.when(left["root"] != right["root"], _once(section, inside))
+    return F.when(left["root"] != right["root"], once(section, inside))

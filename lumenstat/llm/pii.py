@@ -14,9 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenstat.llm.scans import chunks, cut, once, running
+
 SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 # Characters before a span that may hold a word which tells what it is.
 NEAR = 40
+# So many matches and the text between them are longer than that.
+NEAR_PIECES = 10
 
 
 def _digits(found: Column) -> Column:
@@ -85,27 +89,28 @@ KINDS = (
 def _find(text: Column, kind: Kind) -> Column:
     """Spans of one kind. The text between the matches places them: a match
     starts where the pieces and matches before it end."""
-    pieces = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-                        lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")))
-    none = F.array().cast("array<struct<start: int, end: int, found: string>>")
-    placed = F.aggregate(
-        F.filter(pieces, lambda p: p["found"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda acc, p: F.struct(
-            (acc["at"] + p["gap"] + F.length(p["found"])).alias("at"),
-            F.array_append(acc["spans"], F.struct(
-                (acc["at"] + p["gap"]).alias("start"), (acc["at"] + p["gap"] + F.length(p["found"])).alias("end"),
-                p["found"].alias("found"))).alias("spans")),
-        lambda acc: acc["spans"])
-
-    def scored(span: Column) -> Column:
-        from_ = F.greatest(span["start"] - NEAR, F.lit(0))
-        near = F.lower(F.substr(text, from_ + 1, span["start"] - from_))
-        score = F.when(near.rlike(rf"\b(?:{kind.context})"), 0.1).otherwise(0.0) + kind.score
-        return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-                        score.alias("score"))
-
-    confirmed = F.transform(F.filter(placed, lambda s: kind.confirm(s["found"])), scored).cast(SPANS)
-    return F.when(text.rlike(kind.pattern), confirmed).otherwise(F.array().cast(SPANS))
+    last = lambda words: F.right(words, F.lit(NEAR))
+
+    def placed(pieces: Column, starts: Column, tails: Column) -> Column:
+        def span(piece: Column, i: Column) -> Column:
+            start = F.get(starts, i) + F.length(piece["gap"])
+            before = F.array_join(F.slice(tails, F.greatest(i - NEAR_PIECES, F.lit(0)) + 1, F.least(i, F.lit(NEAR_PIECES))), "")
+            near = F.lower(last(F.concat(before, last(piece["gap"]))))
+            score = F.when(near.rlike(rf"\b(?:{kind.context})"), 0.1).otherwise(0.0) + kind.score
+            return F.when(kind.confirm(piece["found"]), F.struct(
+                F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(piece["found"])).alias("end"),
+                score.alias("score")))
+        return F.filter(F.transform(pieces, span), lambda s: s.isNotNull())
+
+    def spans(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda p: F.length(p["gap"]) + F.length(p["found"]))
+        tails = F.transform(pieces, lambda p: last(F.concat(p["gap"], p["found"])))
+        return once(running(lengths), lambda starts: once(tails, lambda tails: placed(pieces, starts, tails)))
+
+    pieces = F.filter(
+        F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
+                   lambda gap, found: F.struct(gap.alias("gap"), found.alias("found"))), lambda p: p["found"].isNotNull())
+    return F.when(text.rlike(kind.pattern), once(pieces, spans).cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", out: str = "spans") -> DataFrame:
@@ -129,12 +134,13 @@ def mask_personal_data(docs: DataFrame, text: str = "text", least: float = 0.5)
     in_order = F.sort_array(F.transform(F.filter("_spans", lambda s: s["score"] >= least), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     body = F.col(text)
-    masked = F.aggregate(
-        in_order, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(
-                acc["out"], F.substr(body, acc["at"] + 1, s["start"] - acc["at"]),
-                F.lit("["), s["kind"], F.lit("]"))).alias("out")),
-        lambda acc: F.concat(acc["out"], F.substr(body, acc["at"] + 1)))
-    return found.withColumn(text, F.when(F.size("_spans") > 0, masked).otherwise(body)).select(*docs.columns)
+
+    def masked(spans: Column, before: Column, pieces: Column) -> Column:
+        """``before`` is where the text in front of each span has been written up to."""
+        made = F.transform(spans, lambda s, i: F.when(s["start"] >= F.get(before, i), F.concat(
+            cut(pieces, F.get(before, i), s["start"]), F.lit("["), s["kind"], F.lit("]"))))
+        return F.concat(F.array_join(made, ""), cut(pieces, F.array_max(spans["end"]), F.length(body)))
+
+    result = once(in_order, lambda spans: once(running(spans["end"], F.greatest), lambda before: once(
+        chunks(body), lambda pieces: masked(spans, before, pieces))))
+    return found.withColumn(text, F.when(F.size(in_order) > 0, result).otherwise(body)).select(*docs.columns)
