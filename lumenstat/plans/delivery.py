@@ -244,3 +244,88 @@ SELECT customer_id, city, last_day, orders, revenue,
        CAST(1 + (5 * (rank() OVER (PARTITION BY city ORDER BY round(revenue * 100)) - 1)) // n AS INTEGER) AS value_score
 FROM x
 """
+
+
+def delivery_restaurant_value(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Which restaurants earn a city's delivery revenue and which bring in customers of
+    high lifetime value, stored for the dashboard. Line items stand in for dishes
+    and their suppliers for restaurants.
+
+    Dishes shrink to one row per order and restaurant, then to one per customer and
+    restaurant, before anything is counted."""
+    dishes = (read_table(spark, base, "lineitem").where(F.col("l_suppkey").isNotNull())
+              .groupBy(F.col("l_orderkey").alias("order_id"), F.col("l_suppkey").alias("restaurant_id"))
+              .agg(F.coalesce(F.sum("l_extendedprice"), F.lit(0.0)).alias("worth")))
+    orders = (read_table(spark, base, "orders").where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+              .select(F.col("o_orderkey").alias("order_id"), F.col("o_custkey").alias("customer"), F.col("o_orderdate").alias("at")))
+    sold = dishes.join(orders, "order_id")
+    customers = sold.groupBy("customer").agg(
+        F.sum("worth").alias("value"), F.min(F.struct("at", "order_id"))["order_id"].alias("first_order"))
+    per_customer = (sold.join(customers, "customer").groupBy("customer", "restaurant_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("worth").alias("revenue"), F.max("value").alias("value"),
+        F.max(F.col("order_id") == F.col("first_order")).alias("newcomer")).join(_customer_cities(spark, base), "customer", "left"))
+    keys = ["city", "restaurant_id"]
+    rows = per_customer.groupBy(*keys).agg(
+        F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"),
+        count_where(F.col("newcomer")).alias("newcomers"), F.avg(F.when(F.col("newcomer"), F.col("value"))).alias("newcomer_value"))
+    ranked = standings(rows.withColumns({"place": F.struct(*keys), "cents": F.round(F.col("revenue") * 100)}), "place", ["cents"], ["city"])
+    totals = rows.groupBy("city").agg(F.sum("revenue").alias("total"))
+    result = join_null_safe(ranked, totals, ["city"]).select(
+        *keys, "orders", "customers", "revenue", safe_div(F.col("revenue"), F.col("total")).alias("revenue_share"),
+        (F.col("cents_above") + 1).alias("revenue_rank"), "newcomers", "newcomer_value")
+    return write_mart(result, out or job_location(spark, "delivery_restaurant_value", base))
+
+
+DELIVERY_RESTAURANT_VALUE_SQL = """
+WITH d AS (SELECT l_orderkey AS k, l_suppkey AS r, sum(coalesce(l_extendedprice, 0)) AS w FROM lineitem WHERE l_suppkey IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT d.*, o_custkey AS c, o_orderdate AS t, n_name AS city FROM d JOIN orders ON o_orderkey = k
+      LEFT JOIN customer ON c_custkey = o_custkey LEFT JOIN nation ON n_nationkey = c_nationkey
+      WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+f AS (SELECT c, arg_min(k, (t, k)) AS first, sum(w) AS value FROM s GROUP BY c),
+g AS (SELECT city, r AS restaurant_id, count(*) AS orders, count(DISTINCT c) AS customers, sum(w) AS revenue,
+             count(*) FILTER (k = first) AS newcomers, avg(value) FILTER (k = first) AS newcomer_value
+      FROM s JOIN f USING (c) GROUP BY 1, 2)
+SELECT *, revenue / nullif(sum(revenue) OVER (PARTITION BY city), 0) AS revenue_share,
+       rank() OVER (PARTITION BY city ORDER BY round(revenue * 100) DESC) AS revenue_rank
+FROM g
+"""
+
+
+def conference_edition_review(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Past conferences edition by edition, stored for the dashboard: talks, speakers and
+    those new to the conference, views against its previous edition and the topic
+    with most views. An edition is a conference in one year.
+
+    Talks shrink to one row per edition, speaker and topic first; the window over a
+    conference's editions has one row per year."""
+    topics = read_table(spark, base, "part").select(F.col("p_partkey").alias("speaker"), F.col("p_type").alias("topic"))
+    talks = (read_table(spark, base, "lineitem").where(F.col("l_suppkey").isNotNull() & F.col("l_shipdate").isNotNull())
+             .groupBy(F.col("l_suppkey").alias("conference_id"), F.year("l_shipdate").alias("year"), F.col("l_partkey").alias("speaker"))
+             .agg(F.count(F.lit(1)).alias("talks"), F.coalesce(F.sum("l_quantity"), F.lit(0)).cast("double").alias("views")))
+    edition = ["conference_id", "year"]
+    debut = talks.where(F.col("speaker").isNotNull()).groupBy("conference_id", "speaker").agg(F.min("year").alias("year"))
+    debut = debut.groupBy(*edition).agg(F.count(F.lit(1)).alias("new_speakers"))
+    leading = (talks.join(topics, "speaker").where(F.col("topic").isNotNull()).groupBy(*edition, "topic").agg(F.sum("views").alias("views"))
+               .groupBy(*edition).agg(F.min_by("topic", F.struct(-F.col("views"), F.col("topic"))).alias("top_topic")))
+    editions = talks.groupBy(*edition).agg(
+        F.sum("talks").alias("talks"), F.count("speaker").alias("speakers"), F.sum("views").alias("views_total"))
+    editions = editions.withColumn("views_mean", F.col("views_total") / F.col("talks"))
+    before = F.lag("views_mean").over(Window.partitionBy("conference_id").orderBy("year"))
+    result = editions.withColumn("views_change", safe_div(F.col("views_mean"), before) - 1).join(debut, edition, "left").join(
+        leading, edition, "left").fillna({"new_speakers": 0})
+    return write_mart(result.select(*edition, "talks", "speakers", "new_speakers", "views_total", "views_mean", "views_change",
+                                    "top_topic"), out or job_location(spark, "conference_edition_review", base))
+
+
+CONFERENCE_EDITION_REVIEW_SQL = """
+WITH t AS (SELECT l_suppkey AS conference_id, CAST(year(l_shipdate) AS INTEGER) AS year, l_partkey AS s, p_type AS topic,
+                  CAST(coalesce(l_quantity, 0) AS DOUBLE) AS v,
+                  min(year(l_shipdate)) OVER (PARTITION BY l_suppkey, l_partkey) AS debut
+           FROM lineitem LEFT JOIN part ON p_partkey = l_partkey WHERE l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL),
+e AS (SELECT conference_id, year, count(*) AS talks, count(DISTINCT s) AS speakers, count(DISTINCT s) FILTER (debut = year) AS new_speakers,
+             sum(v) AS views_total, avg(v) AS views_mean FROM t GROUP BY 1, 2),
+p AS (SELECT conference_id, year, topic, sum(v) AS v FROM t WHERE topic IS NOT NULL GROUP BY ALL),
+b AS (SELECT conference_id, year, arg_min(topic, (-v, topic)) AS top_topic FROM p GROUP BY 1, 2)
+SELECT e.*, views_mean / nullif(lag(views_mean) OVER (PARTITION BY conference_id ORDER BY year), 0) - 1 AS views_change, top_topic
+FROM e LEFT JOIN b USING (conference_id, year)
+"""

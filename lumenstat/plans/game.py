@@ -180,3 +180,37 @@ SELECT pl.race, count(DISTINCT s.player_id) AS buyers, count(*) AS bursts, avg(i
        avg(spend) AS spend_per_burst, count(*) FILTER (WHERE items > 1) / count(*) AS multi_item_share
 FROM s JOIN players pl USING (player_id) GROUP BY pl.race
 """
+
+
+def epic_item_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Which epic items the same players buy: for each two items, their buyers, the
+    players who bought both, how much more often than by chance (``lift``) and how
+    many bought the one or the other first.
+
+    Purchases shrink to one row per player and item before pairs are made, so a
+    player never gives more pairs than the item list has, however much they buy."""
+    first = (_purchases(spark, base).where("amount > 0").groupBy("player_id", "item_code")
+             .agg(F.min("bought_at").alias("at")))
+    buyers = first.agg(F.count_distinct("player_id").alias("buyers"))
+    items = first.groupBy("item_code").agg(F.count(F.lit(1)).alias("n"))
+    a, b = (first.select("player_id", F.col("item_code").alias(f"item_{x}"), F.col("at").alias(f"at_{x}")) for x in "ab")
+    pairs = a.join(b, "player_id").where("item_a < item_b").groupBy("item_a", "item_b").agg(
+        F.count(F.lit(1)).alias("buyers_both"), count_where(F.col("at_a") < F.col("at_b")).alias("a_first"),
+        count_where(F.col("at_b") < F.col("at_a")).alias("b_first"))
+    for x in "ab":
+        pairs = pairs.join(items.select(F.col("item_code").alias(f"item_{x}"), F.col("n").alias(f"buyers_{x}")), f"item_{x}")
+    lift = safe_div(F.col("buyers_both") * F.col("buyers"), F.col("buyers_a") * F.col("buyers_b"))
+    return pairs.join(F.broadcast(buyers), on=F.lit(True)).select(
+        "item_a", "item_b", "buyers_a", "buyers_b", "buyers_both", lift.alias("lift"), "a_first", "b_first")
+
+
+EPIC_ITEM_PAIRS_SQL = """
+WITH f AS (SELECT player_id, item_code, min(bought_at) AS t FROM (SELECT DISTINCT ON (transaction_id) * FROM game_purchases)
+           WHERE amount > 0 GROUP BY ALL),
+n AS (SELECT item_code, count(*) AS n FROM f GROUP BY 1)
+SELECT a.item_code AS item_a, b.item_code AS item_b, any_value(na.n) AS buyers_a, any_value(nb.n) AS buyers_b,
+       count(*) AS buyers_both, count(*) * (SELECT count(DISTINCT player_id) FROM f) / (any_value(na.n) * any_value(nb.n)) AS lift,
+       count(*) FILTER (a.t < b.t) AS a_first, count(*) FILTER (b.t < a.t) AS b_first
+FROM f a JOIN f b ON a.player_id = b.player_id AND a.item_code < b.item_code
+JOIN n na ON na.item_code = a.item_code JOIN n nb ON nb.item_code = b.item_code GROUP BY 1, 2
+"""

@@ -12,6 +12,7 @@ from lumenstat.operators import (activity_duration, correlate, describe, filter_
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
 from lumenstat.operators.marts import rollup_sets, subtotals
 from lumenstat.operators.ranks import exact_quantiles, grouped_medians
+from lumenstat.operators.regression import fit_effects
 from lumenstat.operators.spells import merge_spells
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart, write_table
@@ -134,16 +135,22 @@ FROM l GROUP BY locality_norm
 """
 
 
-def _kind_month_ads(spark: SparkSession, base: str) -> DataFrame:
-    """Ads with their locality kind ('main' = the most frequent normalised
-    locality, else 'region'), publication month, days active and price per
-    square metre (NULL without a positive price and area). The most frequent
-    locality is one row, found by an aggregate and broadcast."""
+def _ads_with_kind(spark: SparkSession, base: str) -> DataFrame:
+    """Ads with their locality kind ``area_kind`` ('main' = the most frequent
+    normalised locality, else 'region'). The most frequent locality is one
+    row, found by an aggregate and broadcast."""
     ads = _listings(spark, base).withColumn("__loc", norm_label("locality"))
     top = (ads.where(F.col("__loc").isNotNull()).groupBy("__loc").agg(F.count(F.lit(1)).alias("__n"))
            .orderBy(F.col("__n").desc(), F.col("__loc").asc()).limit(1).select(F.col("__loc").alias("__top")))
-    return ads.join(F.broadcast(top), on=F.lit(True), how="left").select(
-        F.when(F.col("__loc") == F.col("__top"), F.lit("main")).otherwise(F.lit("region")).alias("area_kind"),
+    kind = F.when(F.col("__loc") == F.col("__top"), F.lit("main")).otherwise(F.lit("region"))
+    return ads.join(F.broadcast(top), on=F.lit(True), how="left").withColumn("area_kind", kind).drop("__loc", "__top")
+
+
+def _kind_month_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Ads with their locality kind, publication month, days active and price per
+    square metre (NULL without a positive price and area)."""
+    return _ads_with_kind(spark, base).select(
+        "area_kind",
         F.trunc(F.to_date("published_at"), "month").alias("period"), "days_active",
         F.when((F.col("last_price") > 0) & (F.col("total_area") > 0),
                F.col("last_price") / F.col("total_area")).alias("__ppm"))
@@ -488,3 +495,56 @@ SELECT CAST(a.month AS INTEGER) AS month, published, removed, removed / nullif(a
        published_ppm, removed_ppm, published_area, removed_area
 FROM a LEFT JOIN q USING (month)
 """
+
+
+def listings_survival_curve(spark: SparkSession, base: str) -> DataFrame:
+    """How long ads stay active per locality kind when ads that are still open count
+    too: ads at risk, removed and the share still open per age, and the median age.
+
+    An open ad counts until the age it had on the latest publication date. Ads
+    are counted per age first, so the running product passes over ages, not ads.
+    """
+    ads = _ads_with_kind(spark, base).select("area_kind", F.to_date("published_at").alias("day"), "days_active")
+    latest = ads.agg(F.max("day").alias("latest"))
+    removed = F.col("days_active").isNotNull()
+    age = F.when(removed, F.greatest(F.floor("days_active"), F.lit(0))).otherwise(F.datediff("latest", "day"))
+    ages = (ads.join(F.broadcast(latest), on=F.lit(True)).groupBy("area_kind", age.cast("bigint").alias("age_days"))
+            .agg(count_where(removed).alias("removed"), F.count(F.lit(1)).alias("ads")))
+    kind = Window.partitionBy("area_kind")
+    ages = ages.withColumn("at_risk", F.sum("ads").over(
+        kind.orderBy(F.desc("age_days")).rowsBetween(Window.unboundedPreceding, 0))).where("removed > 0")
+    stays = 1 - F.col("removed") / F.col("at_risk")
+    ages = ages.withColumn("share_open", F.product(stays).over(
+        kind.orderBy("age_days").rowsBetween(Window.unboundedPreceding, 0)))
+    half = F.min(F.when(F.round("share_open", 9) <= 0.5, F.col("age_days"))).over(kind)
+    return ages.select("area_kind", "age_days", "at_risk", "removed", "share_open", half.alias("median_days"))
+
+
+LISTINGS_SURVIVAL_CURVE_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (listing_id) {_LOCALITY_LABEL_SQL} AS loc, CAST(published_at AS DATE) AS day, days_active FROM listings),
+top AS (SELECT loc FROM l WHERE loc IS NOT NULL GROUP BY loc ORDER BY count(*) DESC, loc LIMIT 1),
+a AS (SELECT CASE WHEN loc = (SELECT loc FROM top) THEN 'main' ELSE 'region' END AS area_kind, days_active IS NOT NULL AS gone,
+             CAST(CASE WHEN days_active IS NOT NULL THEN greatest(floor(days_active), 0)
+                       ELSE (SELECT max(day) FROM l) - day END AS BIGINT) AS age_days FROM l),
+c AS (SELECT area_kind, age_days, count(*) FILTER (gone) AS removed, count(*) AS n FROM a GROUP BY ALL),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY area_kind ORDER BY age_days DESC) AS BIGINT) AS at_risk FROM c),
+s AS (SELECT area_kind, age_days, at_risk, removed,
+             product(1 - removed / at_risk) OVER (PARTITION BY area_kind ORDER BY age_days) AS share_open FROM r WHERE removed > 0)
+SELECT *, min(CASE WHEN round(share_open, 9) <= 0.5 THEN age_days END) OVER (PARTITION BY area_kind) AS median_days FROM s
+"""
+
+
+def listings_fair_price(spark: SparkSession, base: str) -> DataFrame:
+    """What each home should cost given its area, rooms, locality and month, to find
+    ads priced suspiciously low: expected price and price / expected price.
+
+    The logarithm of the price is fitted by least squares on the logarithm of the
+    area with one effect for each locality, number of rooms and month."""
+    ads = _listings(spark, base).where((F.col("last_price") > 0) & (F.col("total_area") > 0)).select(
+        "listing_id", locality_key("locality").alias("locality_norm"), "last_price", "rooms",
+        F.trunc(F.to_date("published_at"), "month").alias("month"), F.log("total_area").alias("log_area"),
+        F.log("last_price").alias("log_price"))
+    fitted = fit_effects(ads, "log_price", "log_area", "locality_norm", ["rooms", "month"], "fitted")
+    expected = F.exp("fitted")
+    return fitted.select("listing_id", "locality_norm", "last_price", expected.alias("expected_price"),
+                         (F.col("last_price") / expected).alias("price_ratio"))

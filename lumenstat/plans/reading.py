@@ -3,13 +3,15 @@ and listening than Moscow users, and daily activity by city."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumenstat.functions.dates import micros_between
 from lumenstat.operators import cohort_retention, mean_test, rank_test
 from lumenstat.operators.common import safe_div
 from lumenstat.plans._sql import normal_upper_sql, t_upper_sql
-from lumenstat.sources import read_table
+from lumenstat.session import job_location
+from lumenstat.sources import read_table, write_mart, write_table
 
 # The two capitals as they read after trimming and lower-casing.
 MOSCOW = "москва"
@@ -143,3 +145,51 @@ SELECT g.city, g.cohort, g.age, g.cohort_users, coalesce(a.active, 0) AS active,
 FROM g LEFT JOIN a ON a.city IS NOT DISTINCT FROM g.city AND a.cohort = g.cohort AND a.age = g.age
 WHERE g.cohort + 7 * g.age <= (SELECT lw FROM last)
 """
+
+
+DAY_MICROS = 86_400 * 1_000_000
+
+
+def reading_time_ledger(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Time each user really spent reading and listening per day: overlapping sessions
+    count once, and time past midnight belongs to its own day. Stored as the daily
+    table; sessions of another kind or without a positive duration go to a
+    quarantine table.
+
+    A session adds only what reaches beyond the latest end before it, so one sorted
+    pass over a user's day measures the time covered in all, by reading and by
+    listening."""
+    path = out or job_location(spark, "reading_time_ledger", base)
+    sessions = read_table(spark, base, "reading_sessions").withColumn("kind", F.lower(F.trim("kind")))
+    valid = F.coalesce((F.col("duration_ms") > 0) & F.col("kind").isin("read", "listen"), F.lit(False))
+    write_table(sessions.where(~valid), f"{path}/quarantine")
+    first = F.to_date("started_at")
+    start = micros_between(first.cast("timestamp_ntz"), F.col("started_at"))
+    pieces = (sessions.where(valid).select("user_id", "kind", first.alias("first"), start.alias("start"),
+                                           (start + F.col("duration_ms") * 1000).alias("end"))
+              .withColumn("n", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("end") - 1) / DAY_MICROS)))))
+    inside = [F.greatest(F.lit(0), F.least(F.lit(DAY_MICROS), F.col(c) - F.col("n") * DAY_MICROS)).alias(c) for c in ("start", "end")]
+    days = pieces.select("user_id", F.date_add("first", F.col("n").cast("int")).alias("day"), *inside,
+                         F.explode(F.array(F.lit("total"), F.col("kind"))).alias("kind"))
+    before = F.max("end").over(Window.partitionBy("user_id", "day", "kind").orderBy("start", "end")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    added = F.greatest(F.col("end") - F.greatest(F.col("start"), F.coalesce(before, F.lit(0))), F.lit(0))
+    seconds = lambda kind: (F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("added"))), F.lit(0)) / 1e6).alias(f"{kind}_s")
+    ledger = days.withColumn("added", added).groupBy("user_id", "day").agg(
+        F.count_if(F.col("kind") == "total").alias("sessions"), seconds("total"), seconds("read"), seconds("listen"))
+    return write_mart(ledger, f"{path}/daily")
+
+
+READING_TIME_LEDGER_SQL = """
+WITH s AS (SELECT session_id, user_id, lower(trim(kind)) AS kind, epoch_us(started_at) AS a, epoch_us(started_at) + duration_ms * 1000 AS b
+           FROM reading_sessions WHERE duration_ms > 0 AND lower(trim(kind)) IN ('read', 'listen')),
+p AS (SELECT *, unnest(range(a // 86400000000, (b - 1) // 86400000000 + 1)) AS d FROM s),
+c AS (SELECT session_id, user_id, kind, d, greatest(a, d * 86400000000) AS a, least(b, (d + 1) * 86400000000) AS b FROM p),
+k AS (SELECT user_id, d, a, b, unnest(['total', kind]) AS kind FROM c),
+m AS (SELECT *, max(b) OVER (PARTITION BY user_id, d, kind ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM k),
+t AS (SELECT user_id, d, kind, count(*) AS n, sum(greatest(b - greatest(a, coalesce(seen, a)), 0)) / 1e6 AS s FROM m GROUP BY ALL)
+SELECT user_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day, CAST(sum(n) FILTER (kind = 'total') AS BIGINT) AS sessions,
+       sum(s) FILTER (kind = 'total') AS total_s, coalesce(sum(s) FILTER (kind = 'read'), 0) AS read_s,
+       coalesce(sum(s) FILTER (kind = 'listen'), 0) AS listen_s
+FROM t GROUP BY user_id, d
+"""
