@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenstat.plans.app import APP_EVENTS_CLEAN_SQL
+from lumenstat.operators import slice_period
+from lumenstat.plans.app import APP_EVENTS_CLEAN_SQL, normalized_events
 from lumenstat.session import job_location, stream_checkpoint
 from lumenstat.sources import read_table
 from lumenstat.streaming.events import (CLEAN_SCHEMA, HOURLY_SCHEMA, hourly_event_counts, run_clean_ingest,
@@ -45,16 +46,15 @@ def app_events_stream_hourly(spark: SparkSession, base: str) -> DataFrame:
 
     The stream appends each hour once the watermark has passed it. Hours
     still open when the input ends (the last five days of event time) are
-    computed by the same aggregation over the source and added to the
-    result, without being written, so the result covers the whole log."""
+    computed by the same aggregation and added to the result, without being
+    written, so the result covers the whole log. Only events after the last
+    closed hour are read for that."""
     sink = job_location(spark, "app_events_stream_hourly", base) + "/hours"
     run_hourly_counts(spark, base, sink, stream_checkpoint(spark, "app_events_stream_hourly", base, sink))
     closed = _read_or_empty(spark, sink, HOURLY_SCHEMA)
-    source = read_table(spark, base, "app_events").dropDuplicates() \
-        .withColumn("event_name", F.lower(F.trim("event_name")))
-    still_open = hourly_event_counts(source).join(closed.select("hour_start", "event_name"),
-                                                  on=["hour_start", "event_name"], how="left_anti")
-    return closed.unionByName(still_open)
+    last = closed.agg((F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).cast("string")).first()[0]
+    source = slice_period(read_table(spark, base, "app_events"), "event_dt", last)
+    return closed.unionByName(hourly_event_counts(normalized_events(source.dropDuplicates())))
 
 
 APP_EVENTS_STREAM_HOURLY_SQL = """

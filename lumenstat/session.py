@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -48,13 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Lineage is cut by writing there, never to a machine-local folder. When
-    the setting is missing (a bare local session) the context's checkpoint
-    folder is used if one was set, else a folder under the warehouse
-    directory, which is then registered with the context.
+    the setting is missing the context's checkpoint folder is used if one was
+    set. A session on one machine may do without: it gets a folder under the
+    warehouse directory, which is then registered with the context. On a
+    cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

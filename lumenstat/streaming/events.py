@@ -1,8 +1,8 @@
 """Structured Streaming jobs over the app event log.
 
-Both jobs read the log with a declared schema, one file per micro-batch, and
-keep their progress in a checkpoint folder, so a stopped job resumes where it
-left off. Event time is the event's own timestamp, with an allowance of five
+Both jobs read the log with a declared schema, in the order of its files and
+a bounded number of bytes per micro-batch, and keep their progress in a
+checkpoint folder, so a stopped job resumes where it left off. Event time is the event's own timestamp, with an allowance of five
 days for late rows; that allowance is also what bounds the state.
 """
 
@@ -24,13 +24,12 @@ HOURLY_SCHEMA = "hour_start TIMESTAMP_NTZ, event_name STRING, events BIGINT, use
 
 
 def read_event_stream(spark: SparkSession, source_dir: str, table: str = "app_events",
-                      files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` found in ``source_dir``. A batch takes
-    all new files, or ``files_per_batch`` of them."""
+                      batch_bytes: int = 8 << 30) -> DataFrame:
+    """Stream the Parquet files of ``table`` found in ``source_dir``, oldest first. A batch
+    takes about ``batch_bytes`` of new files, one at least, so a long backlog is
+    worked off in steps and state is dropped between them."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(source_dir)
 
 
 def _event_time(df: DataFrame) -> DataFrame:
