@@ -13,7 +13,7 @@ from lumenstat.operators.product import (active_users, sessionize, ordered_funne
                                          customer_base, revenue_metrics, rolling_active_users,
                                          user_periods)
 from lumenstat.operators.stats import (mean_test, rank_test, proportion_test, proportion_test_from_counts,
-                                       wilson_interval, independence_test, t_test_from_moments, goodness_of_fit, adjust_pvalues)
+                                       independence_test, t_test_from_moments, goodness_of_fit, adjust_pvalues)
 from lumenstat.operators.experiments import (assign_arms, hash_bucket, split_multi_arm, experiment_checks,
                                              experiment_design, experiment_readout, units_per_arm)
 from lumenstat.operators.marts import expand_sets, rollup_sets, cube_sets, grouping_id_of, subtotals

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from lumenstat.functions.hours import week_hours
 from lumenstat.operators import merge_spells, number_in_time, reach_share, seasonality, standings
