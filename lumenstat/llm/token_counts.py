@@ -40,27 +40,33 @@ class PieceCounter:
         for piece, score in scores.items():
             self.matcher.add_word(piece, (len(piece), score))
         self.matcher.make_automaton()
+        self.longest = max(map(len, scores))
         self.unknown = min(scores.values()) - UNKNOWN_PENALTY
         self.known: dict[str, int] = {}
 
     def best(self, word: str) -> int:
-        """Number of tokens in the best segmentation of ``word``."""
-        matches: list[list[tuple[int, float]]] = [[] for _ in range(len(word) + 1)]
-        for end, match in self.matcher.iter(word):
-            matches[end + 1].append(match)
-        score, count = [0.0], [0]
+        """Number of tokens in the best segmentation of ``word``. Scores are kept for as
+        many places as the longest piece has characters, however long the word is."""
+        size = self.longest + 1
+        score, count = [0.0] * size, [0] * size
+        matches = self.matcher.iter(word)
+        at, match = next(matches, (-1, None))
         for end in range(1, len(word) + 1):
-            top, pieces, single = -math.inf, 0, False
-            for length, gain in sorted(matches[end], reverse=True):
+            top, pieces, single, found = -math.inf, 0, False, []
+            while at == end - 1:
+                found.append(match)
+                at, match = next(matches, (-1, None))
+            for length, gain in sorted(found, reverse=True):
                 single = single or length == 1
-                if score[end - length] + gain > top:
-                    top, pieces = score[end - length] + gain, count[end - length] + 1
-            if not single and score[end - 1] + self.unknown > top:
-                top = score[end - 1] + self.unknown
-                pieces = count[end - 1] + len(word[end - 1].encode())
-            score.append(top)
-            count.append(pieces)
-        return count[-1]
+                before = (end - length) % size
+                if score[before] + gain > top:
+                    top, pieces = score[before] + gain, count[before] + 1
+            before = (end - 1) % size
+            if not single and score[before] + self.unknown > top:
+                top = score[before] + self.unknown
+                pieces = count[before] + len(word[end - 1].encode())
+            score[end % size], count[end % size] = top, pieces
+        return count[len(word) % size]
 
     def count(self, word: str) -> int:
         found = self.known.get(word)

@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,23 @@ def test_token_counts_equal_the_library():
     assert counter.count_texts(pa.array(texts)).tolist() == [len(library.encode(t).ids) for t in texts]
 
 
+def test_one_very_long_word_takes_little_memory():
+    counter = token_counts.PieceCounter({"a": -2.0, "b": -2.0, "ab": -3.0})
+    word = "ab" * 200_000
+    tracemalloc.start()
+    assert counter.best(word) == 200_000
+    assert tracemalloc.get_traced_memory()[1] < 100_000
+    tracemalloc.stop()
+
+
+def test_token_counts_of_missing_texts_and_clashing_columns(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _docs(spark, [None, "", "the river"]).withColumn("n_tokens", F.lit("own"))
+    counts = {r["doc_id"]: r["n_tokens"] for r in token_counts.count_tokens(docs, path).collect()}
+    assert counts[0] == counts[1] == 0 < counts[2]
+    assert token_counts.count_tokens(docs.limit(0), path).count() == 0
+
+
 def test_similar_documents_are_all_found(spark):
     pick = random.Random(3)
     base = [f"w{i}" for i in range(80)]
