@@ -88,7 +88,8 @@ def test_one_very_long_word_takes_little_memory():
     word = "ab" * 200_000
     tracemalloc.start()
     assert counter.best(word) == 200_000
-    assert tracemalloc.get_traced_memory()[1] < 100_000
+    # The matcher copies the word, at four bytes a character; scores of every place would take ten times that.
+    assert tracemalloc.get_traced_memory()[1] < 5 * len(word)
     tracemalloc.stop()
 
 
