@@ -24,9 +24,11 @@ from lumenstat.session import checkpoint_root
 # Hashes in a band.
 ROWS = 4
 
-# Distinct sets of one cell. A large group of similar texts is cut into cells,
-# and each pair of cells is compared in a task of its own.
+# Distinct sets of one cell, and about how many n-grams they have together. A
+# large group of similar texts is cut into cells, and each pair of cells is
+# compared in a task of its own.
 CELL = 256
+CELL_GRAMS = 1 << 20
 # n-grams compared at once within a task.
 COLUMNS = 4096
 
@@ -88,23 +90,24 @@ def _sketches(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                 prints = [np.add.reduceat(mixed(grams ^ np.uint64(salt)), starts[some]) for salt in (0, 0x5BF03635)]
                 hashes = _signatures(grams, starts[some], bands, rows)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id").take(pa.array(some)), *(pa.array(p.view(np.int64)) for p in prints),
+                    batch.column("id").take(pa.array(some)), pa.array(np.diff(starts)[some]), *(pa.array(p.view(np.int64)) for p in prints),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1) * bands, pa.int32()),
                                              pa.array(hashes.ravel().view(np.int64))),
-                ], names=["id", "print", "print2", "bands"])
+                ], names=["id", "size", "print", "print2", "bands"])
 
-    return texts.mapInArrow(sketch, "id long, print long, print2 long, bands array<long>")
+    return texts.mapInArrow(sketch, "id long, size long, print long, print2 long, bands array<long>")
 
 
 def _cells(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cut the distinct sets that share a band with another into cells of like
     sets. Returns (id, copies, cell) and the pairs of cells that share a band,
     as (pair, cell)."""
-    bands = sets.select("id", F.posexplode("bands").alias("band", "hash"))
+    bands = sets.select("id", "size", F.posexplode("bands").alias("band", "hash"))
     leads = bands.groupBy("band", "hash").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     members = bands.join(leads.drop("n"), ["band", "hash"]).checkpoint()
-    homes = members.groupBy("id").agg(F.min("lead").alias("home"))
-    parts = homes.groupBy("home").agg(F.ceil(F.count("*") / CELL).alias("parts"))
+    homes = members.groupBy("id").agg(F.min("lead").alias("home"), F.any_value("size").alias("size"))
+    parts = homes.groupBy("home").agg(
+        F.greatest(F.ceil(F.count("*") / CELL), F.ceil(F.sum("size") / CELL_GRAMS)).alias("parts"))
     cells = homes.join(parts, "home").select(
         "id", F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("cell")).checkpoint()
     found = members.join(cells, "id").select("band", "hash", "cell").distinct()
@@ -128,26 +131,34 @@ def _with_grams(texts: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(grams, schema)
 
 
-def _similar(grams: list[np.ndarray], threshold: float, split: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i, j), i < j, of sets with at least this Jaccard similarity. With
-    ``split`` only pairs across that place are compared."""
-    count = len(grams)
-    size = np.array([len(g) for g in grams])
-    every = np.concatenate(grams)
-    owner = np.repeat(np.arange(count), size)
-    _, column, times = np.unique(every, return_inverse=True, return_counts=True)
+def _add_common(common: np.ndarray, grams: list[np.ndarray]) -> None:
+    """Add the number of n-grams that each two sets share."""
+    owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+    _, column, times = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
     shared = times[column] > 1
     owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    common = np.zeros((count, count), np.float32)
     columns = int(column[-1]) + 1 if len(column) else 0
     for low in range(0, columns, COLUMNS):
         a, b = np.searchsorted(column, [low, low + COLUMNS])
-        has = np.zeros((count, min(COLUMNS, columns - low)), np.float32)
+        has = np.zeros((len(grams), min(COLUMNS, columns - low)), np.float32)
         has[owner[a:b], column[a:b] - low] = 1
         common += has @ has.T
-    # Whole numbers below 2 ** 24, so the counts are exact.
+
+
+def _similar(grams: list[np.ndarray], threshold: float, split: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i, j), i < j, of sets with at least this Jaccard similarity. With
+    ``split`` only pairs across that place are compared."""
+    count = len(grams)
+    size = np.array([len(g) for g in grams])
+    common = np.zeros((count, count))
+    # Sets are sorted, so those of long texts can be compared one range of hashes after the other.
+    ranges = int(-(-size.sum() // CELL_GRAMS))
+    edges = np.array([i * 2 ** 64 // ranges for i in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(g.view(np.uint64), edges), len(g)] for g in grams])
+    for low, high in zip(cuts.T, cuts.T[1:]):
+        _add_common(common, [g[a:b] for g, a, b in zip(grams, low, high)])
     union = size[:, None] + size[None, :] - common
     i, j = np.nonzero(np.triu(common >= threshold * union, 1))
     return (i[(i < split) & (j >= split)], j[(i < split) & (j >= split)]) if split else (i, j)
@@ -193,13 +204,13 @@ def ngram_join(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int
     sketches = _sketches(texts, n, bands_for(threshold, recall), ROWS).checkpoint()
     prints = ["print", "print2"]
     sets = sketches.groupBy(*prints).agg(F.min("id").alias("id"), F.count("*").alias("copies"),
-                                         F.any_value("bands").alias("bands"))
+                                         F.any_value("bands").alias("bands"), F.any_value("size").alias("size"))
     cells, pairs = _cells(sets)
     whole = _with_grams(texts.join(cells, "id").dropDuplicates(["id"]), n)
     found = (whole.join(pairs, "cell").groupBy("pair")
              .applyInPandas(_compare(threshold), "id long, other long, links long").checkpoint())
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    classes = sets.drop("bands").join(links, "id", "left").join(connected(found), "id", "left")
+    classes = sets.drop("bands", "size").join(links, "id", "left").join(connected(found), "id", "left")
     linked = sketches.select("id", *prints).join(classes.select(
         *prints, F.coalesce("root", "id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), prints).drop(*prints)

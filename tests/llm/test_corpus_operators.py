@@ -101,7 +101,9 @@ def test_token_counts_of_missing_texts_and_clashing_columns(spark):
     assert token_counts.count_tokens(docs.limit(0), path).count() == 0
 
 
-def test_similar_documents_are_all_found(spark):
+@pytest.mark.parametrize("cell_grams", [200, ngram_join.CELL_GRAMS])
+def test_similar_documents_are_all_found(spark, monkeypatch, cell_grams):
+    monkeypatch.setattr(ngram_join, "CELL_GRAMS", cell_grams)
     pick = random.Random(3)
     base = [f"w{i}" for i in range(80)]
     texts = [None, "", "two words", "two words", "Two  words"]
@@ -127,6 +129,19 @@ def test_similar_documents_are_all_found(spark):
     assert ngram_join.ngram_join(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_long_sets_are_compared_in_ranges(monkeypatch):
+    pick = np.random.default_rng(4)
+    every = np.unique(pick.integers(0, 2 ** 64, 3000, np.uint64))
+    sets = [every[pick.random(len(every)) < share] for share in (0.97, 0.96, 0.95, 0.9, 0.5, 0.001)]
+    expected = [(i, j) for i, j in itertools.combinations(range(len(sets)), 2)
+                if len(np.intersect1d(sets[i], sets[j])) >= 0.88 * len(np.union1d(sets[i], sets[j]))]
+    assert 0 < len(expected) < 10
+    for grams in (70, 1 << 20):
+        monkeypatch.setattr(ngram_join, "CELL_GRAMS", grams)
+        found = ngram_join._similar([s.view(np.int64) for s in sets], 0.88, 0)
+        assert list(zip(*(side.tolist() for side in found))) == expected
+
+
 def test_top_k_is_exact(spark):
     pick = random.Random(4)
     vectors = [[pick.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(6)] for _ in range(80)]
