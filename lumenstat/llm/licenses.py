@@ -8,6 +8,7 @@ distance as in the notice, the notice's key phrase is verified word by word.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame
@@ -53,11 +54,57 @@ NOTICES = (
     ("agpl-3", "under the terms of the gnu affero general public license as published by the free software foundation "
      "either version 3 of the license or at your option any later version",
      "gnu affero general public license as published by the free software foundation either version 3"),
+    # Versions of the lesser licence, as headers and titles name them; each also has the family's label.
+    ("lgpl-2.1", "gnu lesser general public license as published by the free software foundation either version 2 1 of "
+     "the license",
+     "gnu lesser general public license as published by the free software foundation either version 2 1"),
+    ("lgpl-3", "gnu lesser general public license as published by the free software foundation either version 3 of the "
+     "license", "gnu lesser general public license as published by the free software foundation either version 3"),
+    ("lgpl-2.1", "gnu lesser general public license version 2 1 february 1999",
+     "gnu lesser general public license version 2 1"),
+    ("lgpl-3", "gnu lesser general public license version 3 29 june 2007",
+     "gnu lesser general public license version 3"),
+    ("agpl-3", "gnu affero general public license version 3 19 november 2007",
+     "gnu affero general public license version 3"),
+    # Clauses that tell the BSD licences apart. A text with the last one mostly has the other too.
+    ("bsd-3", "nor the names of its contributors may be used to endorse or promote products derived from this software "
+     "without specific prior written permission",
+     "names of its contributors may be used to endorse or promote products derived from this software"),
+    ("bsd-4", "all advertising materials mentioning features or use of this software must display the following "
+     "acknowledgement", "advertising materials mentioning features or use of this software must display"),
+    ("mpl-2", "mozilla public license version 2 0", "mozilla public license version 2"),
+    ("epl-2", "made available under the terms of the eclipse public license v 2 0", "eclipse public license v 2"),
+    ("epl-2", "eclipse public license version 2 0", "eclipse public license version 2"),
+    ("boost", "distributed under the boost software license version 1 0", "boost software license version 1"),
+    ("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the "
+     "original software", "altered source versions must be plainly marked as such"),
+    ("cc0", "creative commons cc0 1 0 universal", "cc0 1 0"),
+    ("cc-by", "licensed under cc by 4 0", "cc by 4 0"),
+    ("cc-by", "creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international license",
+     "creative commons attribution sharealike"),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license",
+     "creative commons attribution noncommercial"),
 )
+# Labels of the identifiers in "SPDX-License-Identifier" lines of source files.
+# Endings such as "-only" may follow.
+IDENTIFIERS = {
+    "AGPL-3.0": "agpl-3", "Apache-2.0": "apache-2", "BSD-2-Clause": "bsd-2", "BSD-3-Clause": "bsd-3",
+    "BSD-4-Clause": "bsd-4", "BSL-1.0": "boost", "CC-BY-4.0": "cc-by", "CC-BY-NC": "cc-by-nc", "CC-BY-SA": "cc-by-sa",
+    "CC0-1.0": "cc0", "EPL-2.0": "epl-2", "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "ISC": "isc", "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3", "MIT": "mit", "MPL-2.0": "mpl-2", "Unlicense": "unlicense", "Zlib": "zlib",
+}
 # The notices whose places are reported one by one.
 BASE = ("under the mit license", "apache license version 2", "cc by nc")
 
 
+def _identifier_lines() -> list[tuple[str, str, str]]:
+    """A notice for each of the identifiers."""
+    lines = {f"spdx license identifier {' '.join(re.split(BREAK, name.lower()))}": label
+             for name, label in IDENTIFIERS.items()}
+    return [(label, line, line) for line, label in lines.items()]
+
+
 def _index(notices) -> list[tuple]:
     """(label, notice words, phrase words, place of the phrase, the rarest two
     words of the phrase and their places in it) of each notice."""
@@ -66,8 +113,9 @@ def _index(notices) -> list[tuple]:
     for label, notice, phrase in notices:
         words, key = notice.split(), phrase.split()
         at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-        # A word's rarity is its inverse document frequency among the notices.
-        rare = sorted(range(len(key)), key=lambda i: (-math.log(len(notices) / seen[key[i]]), -len(key[i]), i))[:2]
+        # A word's rarity is its inverse document frequency among the notices. Numbers are common in any text.
+        rarity = {word: math.log(len(notices) / seen[word]) for word in key}
+        rare = sorted(range(len(key)), key=lambda i: (key[i].isdigit(), -rarity[key[i]], -len(key[i]), i))[:2]
         out.append((label, words, key, at, key[rare[0]], rare[0], key[rare[1]], rare[1]))
     return out
 
@@ -81,7 +129,7 @@ def _literal(entry: tuple) -> Column:
         F.lit(" ".join(key) in BASE).alias("base"))
 
 
-def find_licenses(docs: DataFrame, text: str = "text", notices=NOTICES) -> DataFrame:
+def find_licenses(docs: DataFrame, text: str = "text", notices=(*NOTICES, *_identifier_lines())) -> DataFrame:
     """Add ``n_words`` and ``licenses``, the licence notices in each text.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in

@@ -294,7 +294,31 @@ def test_license_headers_of_source_files(spark):
     texts = [header.format(*x) for x in (("", ", either version 3"), ("", "; either version 2"), ("", "; version 2"),
                                          ("Affero ", ", either version 3"), ("Lesser ", "; either version 2.1"))]
     rows = licenses.find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()
-    assert [[x["label"] for x in r["licenses"]] for r in rows] == [["gpl-3"], ["gpl-2"], ["gpl-2"], ["agpl-3"], ["lgpl"]]
+    assert [[x["label"] for x in r["licenses"]] for r in rows] == [["gpl-3"], ["gpl-2"], ["gpl-2"], ["agpl-3"],
+                                                                      ["lgpl", "lgpl-2.1"]]
+
+
+def test_license_identifiers_and_clauses(spark):
+    copying = "Redistribution and use in source and binary forms, with or without modification, are permitted."
+    names = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+             "promote products derived from this software without specific prior written permission.")
+    texts = {
+        "// SPDX-License-Identifier: Apache-2.0\nint x;": {"apache-2"}, "# SPDX-License-Identifier: MIT": {"mit"},
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": {"gpl-2"}, "-- spdx-license-identifier: LGPL-3.0-only": {"lgpl-3"},
+        "SPDX-License-Identifier: CC-BY-4.0": {"cc-by"}, "SPDX-License-Identifier: CC-BY-NC-4.0": {"cc-by-nc"},
+        copying: {"bsd"}, f"{copying}\n3. {names}": {"bsd", "bsd-3"},
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": {"lgpl", "lgpl-3"},
+        "The identifier of a clause names a general library version.": set(), "SPDX-License-Identifier:": set(),
+    }
+    rows = licenses.find_licenses(_docs(spark, list(texts))).orderBy("doc_id").collect()
+    assert [{x["label"] for x in r["licenses"]} for r in rows] == list(texts.values())
+
+
+def test_every_notice_is_found_in_its_own_words(spark):
+    notices = [*licenses.NOTICES, *licenses._identifier_lines()]
+    rows = licenses.find_licenses(_docs(spark, [notice for _, notice, _ in notices])).orderBy("doc_id").collect()
+    for (label, _, _), row in zip(notices, rows):
+        assert (label, 1.0) in {(x["label"], x["score"]) for x in row["licenses"]}
 
 
 def test_blocks_of_vectors_meet_in_many_tasks(spark, monkeypatch):
