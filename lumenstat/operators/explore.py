@@ -53,15 +53,8 @@ def category_share(df: DataFrame, col: str, by: Sequence[str] | None = None,
     return counts.withColumn("share", safe_div(F.col(count_name), total))
 
 
-def histogram(df: DataFrame, col: str, bins: int = 20, lo: float | None = None,
-              hi: float | None = None) -> DataFrame:
-    """Equal-width histogram with empty bins included.
-
-    Bins are ``[lo, hi)`` except the last, which includes the maximum. Without
-    explicit bounds the data's minimum and maximum are used; if all values are
-    equal there is one bin. Output: bin (0-based), lo, hi, n.
-    """
-    vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("x"))
+def _even_bins(vals: DataFrame, bins: int, lo: float | None, hi: float | None) -> tuple[DataFrame, DataFrame]:
+    """(values with the number of their bin, the bins) for bins of equal width."""
     if lo is None or hi is None:
         bounds = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     else:
@@ -70,19 +63,46 @@ def histogram(df: DataFrame, col: str, bins: int = 20, lo: float | None = None,
         "k", F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1))
     ).withColumn("width", (F.col("hi") - F.col("lo")) / F.col("k"))
     idx = F.least(F.floor((F.col("x") - F.col("lo")) / F.col("width")), F.col("k") - 1)
-    binned = (vals.join(F.broadcast(bounds), on=F.lit(True), how="inner")
-              .where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-              .select(F.when(F.col("width") > 0, idx).otherwise(F.lit(0)).cast("int").alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("n")))
-    grid = bounds.select(F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin"),
-                         "lo", "hi", "width", "k")
-    grid = grid.select(
-        F.col("bin").cast("int").alias("bin"),
-        (F.col("lo") + F.col("bin") * F.col("width")).alias("lo"),
+    placed = vals.join(F.broadcast(bounds), on=F.lit(True), how="inner").withColumn(
+        "bin", F.when(F.col("x").between(F.col("lo"), F.col("hi")), F.when(F.col("width") > 0, idx).otherwise(F.lit(0))))
+    grid = bounds.select(F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin"), "lo", "hi", "width", "k").select(
+        "bin", (F.col("lo") + F.col("bin") * F.col("width")).alias("lo"),
         F.when(F.col("bin") == F.col("k") - 1, F.col("hi"))
         .otherwise(F.col("lo") + (F.col("bin") + 1) * F.col("width")).alias("hi"))
-    return (grid.join(binned, on="bin", how="left")
-            .select("bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+    return placed, grid
+
+
+def _given_bins(vals: DataFrame, edges: Sequence[float]) -> tuple[DataFrame, DataFrame]:
+    """As :func:`_even_bins`, for bins between the given ``edges``."""
+    edges = [float(e) for e in edges]
+    passed = F.size(F.filter(F.array(*map(F.lit, edges[:-1])), lambda e: e <= F.col("x")))
+    placed = vals.withColumn("bin", F.when(F.col("x").between(edges[0], edges[-1]), passed - 1))
+    bins = [F.struct(F.lit(i).alias("bin"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
+            for i, (lo, hi) in enumerate(zip(edges, edges[1:]))]
+    return placed, vals.sparkSession.range(1).select(F.inline(F.array(*bins)))
+
+
+def histogram(df: DataFrame, col: str, bins: int | Sequence[float] = 20, lo: float | None = None,
+              hi: float | None = None, by: Sequence[str] | None = None) -> DataFrame:
+    """Histogram with empty bins included, overall or per group.
+
+    ``bins`` is a number of bins of equal width, or the ascending edges of the
+    bins, which may be infinite at the ends. Bins are ``[lo, hi)`` except the
+    last, which includes its end. For equal widths the data's minimum and
+    maximum are used unless bounds are given; if all values are equal there is
+    one bin. Groups share their bins, and values outside all bins are left out.
+    Output: the columns of ``by``, bin (0-based), lo, hi, n.
+    """
+    by = as_list(by)
+    vals = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("x"))
+    placed, grid = _even_bins(vals, bins, lo, hi) if isinstance(bins, int) else _given_bins(vals, bins)
+    counts = placed.groupBy(*by, F.col("bin").cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    # One row per group with its filled bins, to look the bins of the grid up in.
+    filled = F.collect_list(F.when(F.col("bin").isNotNull(), F.struct("bin", "n")))
+    found = counts.groupBy(*by).agg(F.map_from_entries(filled).alias("__found"))
+    grid = grid.withColumn("bin", F.col("bin").cast("int"))
+    return found.join(F.broadcast(grid), on=F.lit(True)).select(
+        *by, "bin", "lo", "hi", F.coalesce(F.try_element_at("__found", F.col("bin")), F.lit(0)).cast("bigint").alias("n"))
 
 
 def crosstab(df: DataFrame, row: str, col: str, values: Mapping[str, Column] | None = None,
@@ -183,29 +203,33 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, by: Sequence[str] |
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def popularity(df: DataFrame, dims: Sequence[str], user: str, k: int = 10) -> DataFrame:
-    """Top ``k`` values of each dimension by rows, with distinct users, share
-    and cumulative share.
+def popularity(df: DataFrame, dims: Sequence[str], user: str, k: int = 10, measure: str | None = None) -> DataFrame:
+    """Top ``k`` values of each dimension by rows, or by the sum of ``measure``,
+    with distinct users, share and cumulative share.
 
     The dimensions are unpivoted into (dimension, value), so one aggregate
     serves all of them; distinct users are counted in two phases
-    (distinct (dimension, value, user), then count). Ranks: rows descending,
-    then value ascending. Shares are of all rows.
+    (distinct (dimension, value, user), then count). Ranks: rows or sum
+    descending, then value ascending. Shares are of all rows or of the whole
+    sum. With a ``measure`` its sum is returned under its name.
     """
     pairs = ", ".join(f"'{d}', CAST(`{d}` AS STRING)" for d in dims)
-    long = df.selectExpr(f"`{user}` AS __u", f"stack({len(dims)}, {pairs}) AS (dimension, value)")
-    per_user = long.groupBy("dimension", "value", "__u").agg(F.count(F.lit(1)).alias("__n"))
+    main, extra = ("orders", []) if measure is None else (measure, [measure])
+    long = df.selectExpr(f"`{user}` AS __u", *[f"`{m}`" for m in extra], f"stack({len(dims)}, {pairs}) AS (dimension, value)")
+    per_user = long.groupBy("dimension", "value", "__u").agg(
+        F.count(F.lit(1)).alias("__n"), *[F.sum(m).alias(m) for m in extra])
     per_value = per_user.groupBy("dimension", "value").agg(
-        F.sum("__n").alias("orders"), F.count("__u").alias("buyers"))
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
-    ranked = top_k(per_value, [F.col("orders").desc(), F.col("value").asc_nulls_last()], k, ["dimension"])
+        F.sum("__n").alias("orders"), F.count("__u").alias("buyers"),
+        *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in extra])
+    total = df.agg((F.count(F.lit(1)) if measure is None else F.sum(measure)).alias("__total"))
+    ranked = top_k(per_value, [F.col(main).desc(), F.col("value").asc_nulls_last()], k, ["dimension"])
     ranked = ranked.join(F.broadcast(total), on=F.lit(True))
     running = Window.partitionBy("dimension").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     return ranked.select(
         "dimension", "value", F.col("rank").cast("int").alias("rank"),
-        F.col("orders").cast("bigint").alias("orders"), F.col("buyers").cast("bigint").alias("buyers"),
-        safe_div(F.col("orders"), F.col("__total")).alias("share"),
-        safe_div(F.sum("orders").over(running), F.col("__total")).alias("cum_share"))
+        F.col("orders").cast("bigint").alias("orders"), F.col("buyers").cast("bigint").alias("buyers"), *extra,
+        safe_div(F.col(main), F.col("__total")).alias("share"),
+        safe_div(F.sum(main).over(running), F.col("__total")).alias("cum_share"))
 
 
 def audience_overlap(a: DataFrame, b: DataFrame, user: str) -> DataFrame:

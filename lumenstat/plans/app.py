@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.functions.dates import micros_between, seconds_between, week_start
 from lumenstat.operators import (active_users, cohort_retention, customer_base, ordered_funnel,
-                                 revenue_metrics, rolling_active_users, sessionize)
+                                 payer_share, revenue_metrics, rolling_active_users, sessionize)
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
 from lumenstat.operators.paths import event_paths
 from lumenstat.session import job_location
@@ -282,6 +282,12 @@ FROM s GROUP BY from_event, to_event
 """
 
 
+def user_segments(spark: SparkSession, base: str) -> DataFrame:
+    """One region and device per user, those of the earliest experiment sign-up."""
+    chosen = F.min_by(F.struct("region", "device"), F.struct("first_date", "ab_test", "group")).alias("chosen")
+    return read_table(spark, base, "ab_participants").groupBy("user_id").agg(chosen).select("user_id", "chosen.*")
+
+
 def app_segment_dashboard(spark: SparkSession, base: str) -> DataFrame:
     """Weekly metrics per region and device: active users, buyers, revenue per user
     and per buyer, and how many of the users whose first login falls in the week
@@ -290,9 +296,7 @@ def app_segment_dashboard(spark: SparkSession, base: str) -> DataFrame:
     A user has one region and device, those of their earliest experiment sign-up
     (NULL without one), so segments add up to the whole app."""
     segment = ["region", "device"]
-    chosen = F.min_by(F.struct(*segment), F.struct("first_date", "ab_test", "group")).alias("chosen")
-    segments = read_table(spark, base, "ab_participants").groupBy("user_id").agg(chosen).select("user_id", "chosen.*")
-    events = _events(spark, base).dropDuplicates().join(segments, "user_id", "left")
+    events = _events(spark, base).dropDuplicates().join(user_segments(spark, base), "user_id", "left")
     purchase = F.col("event_name") == "purchase"
     weeks = revenue_metrics(events, "user_id", "event_dt", F.col("details"), purchase, "week", segment)
     entry = (events.where(F.col("event_name") == FUNNEL_STEPS[0]).groupBy("user_id")
@@ -329,3 +333,23 @@ SELECT m.*, revenue / active_users AS arpu, revenue / nullif(buyers, 0) AS arppu
        coalesce(viewed, 0) AS viewed, coalesce(carted, 0) AS carted, coalesce(bought, 0) AS bought
 FROM m LEFT JOIN f ON f.week = m.week AND f.region IS NOT DISTINCT FROM m.region AND f.device IS NOT DISTINCT FROM m.device
 """
+
+
+def app_payer_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per region and device, how many users ever paid, their share of all users
+    and what they spent, to see where the app earns its money. Users without an
+    experiment sign-up have no region or device and form a segment of their own."""
+    events = _events(spark, base).dropDuplicates()
+    users = events.select("user_id").distinct().join(user_segments(spark, base), "user_id", "left")
+    payments = events.where(F.col("event_name") == "purchase")
+    return payer_share(users, payments, "user_id", "details", ["region", "device"])
+
+
+APP_PAYER_SHARE_SQL = """
+WITH e AS (SELECT DISTINCT user_id, event_dt, lower(trim(event_name)) AS event_name, details, received_at FROM app_events),
+s AS (SELECT DISTINCT ON (user_id) user_id, region, device FROM ab_participants ORDER BY user_id, first_date, ab_test, "group"),
+u AS (SELECT user_id, sum(details) FILTER (event_name = 'purchase' AND details > 0) AS paid FROM e GROUP BY user_id)
+SELECT region, device, count(*) AS users, count(paid) AS payers, count(paid) / count(*) AS payer_share,
+       coalesce(sum(paid), 0) AS revenue
+FROM u LEFT JOIN s USING (user_id) GROUP BY region, device
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenstat.functions.dates import days_between, iso_weekday, month_start, periods_between, week_start
-from lumenstat.operators import (audience_overlap, compare_segments, demand_dynamics, join_audit, popularity,
-                                 rank_test, reach_share, slice_period)
+from lumenstat.operators import (audience_overlap, compare_segments, demand_dynamics, histogram, join_audit,
+                                 popularity, rank_test, reach_share, slice_period)
 from lumenstat.operators.common import join_null_safe, safe_div
 from lumenstat.operators.marts import cube_sets, subtotals
 from lumenstat.operators.ranks import exact_quantiles, standings
@@ -135,6 +135,56 @@ FROM r, t WHERE rank <= 10
 """
 
 
+def ticket_popularity_by_revenue(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top ``k`` event types, cities, venues and organizers by revenue of rouble
+    orders, to set beside their popularity by orders."""
+    shows = read_table(spark, base, "shows").select("show_id", *POPULARITY_DIMS)
+    facts = _orders(spark, base, F.col("currency_code") == "rub").join(shows, on="show_id", how="inner")
+    return popularity(facts, POPULARITY_DIMS, "user_id", k, "revenue")
+
+
+TICKET_POPULARITY_BY_REVENUE_SQL = f"""
+WITH f AS (SELECT o.user_id, o.revenue, s.event_type, s.city, s.venue_name, s.organizer
+           FROM {_ORDERS_SQL} o JOIN shows s USING (show_id) WHERE currency_code = 'rub'),
+l AS ({" UNION ALL ".join(f"SELECT '{d}' AS dimension, CAST({d} AS VARCHAR) AS value, user_id, revenue FROM f"
+                          for d in POPULARITY_DIMS)}),
+a AS (SELECT dimension, value, count(*) AS orders, count(DISTINCT user_id) AS buyers, sum(revenue) AS revenue
+      FROM l GROUP BY dimension, value),
+r AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY revenue DESC, value NULLS LAST) AS rank FROM a),
+t AS (SELECT sum(revenue) AS total FROM f)
+SELECT dimension, value, CAST(rank AS INTEGER) AS rank, orders, buyers, revenue, revenue / total AS share,
+       sum(revenue) OVER (PARTITION BY dimension ORDER BY rank ROWS UNBOUNDED PRECEDING) / total AS cum_share
+FROM r, t WHERE rank <= 10
+"""
+
+
+# Roubles; refunds and free orders fall below and into the first bounded band.
+VALUE_BANDS = (0, 100, 250, 500, 1000, 2500, 5000, 10000)
+
+
+def ticket_order_value_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Rouble orders per device and band of revenue, empty bands included, to see
+    how order values differ between mobile and desktop. The outer bands are open,
+    and their missing end is NULL."""
+    ends = float("inf")
+    orders = _orders(spark, base, F.col("currency_code") == "rub").select(F.col("device_norm").alias("device"), "revenue")
+    bands = histogram(orders, "revenue", (-ends, *VALUE_BANDS, ends), by=["device"])
+    return bands.select("device", F.col("bin").alias("band"), F.when(F.col("lo") > -ends, F.col("lo")).alias("revenue_from"),
+                        F.when(F.col("hi") < ends, F.col("hi")).alias("revenue_below"), F.col("n").alias("orders"))
+
+
+TICKET_ORDER_VALUE_BANDS_SQL = f"""
+WITH o AS (SELECT device_norm AS device, revenue FROM {_ORDERS_SQL} WHERE currency_code = 'rub'),
+e AS (SELECT band, ends[band] AS revenue_from, ends[band + 1] AS revenue_below
+      FROM (SELECT {list(VALUE_BANDS)}::DOUBLE[] AS ends), range({len(VALUE_BANDS) + 1}) t(band))
+SELECT d.device, CAST(band AS INTEGER) AS band, revenue_from, revenue_below, count(o.revenue) AS orders
+FROM (SELECT DISTINCT device FROM o) d CROSS JOIN e
+LEFT JOIN o ON o.device = d.device AND o.revenue >= coalesce(revenue_from, '-infinity'::DOUBLE)
+           AND o.revenue < coalesce(revenue_below, 'infinity'::DOUBLE)
+GROUP BY ALL
+"""
+
+
 def ticket_device_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Per-user orders, tickets and revenue of mobile against desktop buyers
     (rouble orders), with the difference from mobile. A user counts under
