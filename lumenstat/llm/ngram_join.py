@@ -29,6 +29,8 @@ ROWS = 4
 # compared in a task of its own.
 CELL = 256
 CELL_GRAMS = 1 << 20
+# Text handled at once. Larger slices are no faster and leave more memory with the worker.
+SLICE_BYTES = 2 << 20
 # n-grams compared at once within a task.
 COLUMNS = 4096
 
@@ -83,7 +85,7 @@ def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _sketches(texts: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     """Fingerprint of the n-gram set and hash of each band, for texts with words."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             grams, starts = ngram_sets(batch.column("text"), n)
             some = np.flatnonzero(np.diff(starts) > 0)
             if len(some):
@@ -121,7 +123,7 @@ def _cells(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _with_grams(texts: DataFrame, n: int) -> DataFrame:
     """Replace the text by its distinct n-grams."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             found, starts = ngram_sets(batch.column("text"), n)
             lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.view(np.int64)))
             rest = batch.drop_columns(["text"])
