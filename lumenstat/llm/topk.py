@@ -15,8 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vectors in a block. A task holds one block of queries and one of candidates.
+# Vectors in a block. One block of queries is compared with one of candidates at a time.
 BLOCK = 2048
+# Most blocks of candidates that a query block meets in one task per copy.
+SHELF = 16
 LEVELS = (1, 4, 16)
 # Vectors compared in full at each level, to learn what a good score is.
 PROBES = 64
@@ -89,11 +91,15 @@ def _blocks(vectors: DataFrame, name: str, rows: int) -> DataFrame:
 
 def _pairs(queries: DataFrame, candidates: DataFrame, rows: int) -> DataFrame:
     """Every block of queries beside every block of the ``rows`` candidates of
-    equal length. Each query block is copied for every candidate block, so the
-    join has many keys and makes the pairs in many tasks."""
-    number = F.lit(_number(rows)).cast("long")
-    copies = queries.withColumn("vectors_block", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)))
-    return copies.join(candidates, ["dim", "vectors_block"])
+    equal length. Candidate blocks stand on shelves, a few for each task, and each
+    query block is copied once per shelf. The copies are many times larger than the
+    queries, so they are merged with the shelves and never broadcast."""
+    blocks = _number(rows)
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shelves = -(-blocks // min(SHELF, max(1, blocks // (4 * tasks))))
+    copies = queries.withColumn("shelf", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shelves - 1).cast("long"))))
+    shelved = candidates.withColumn("shelf", F.pmod("vectors_block", F.lit(shelves).cast("long")))
+    return copies.join(shelved.hint("merge"), ["dim", "shelf"])
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
@@ -108,8 +114,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     Vectors are compared with those of equal length. Equal rows count once.
 
     Queries and candidates are packed into blocks, and every block of queries
-    meets every block of candidates in a task of its own. Each such task
-    passes on k rows per query.
+    meets every block of candidates. The pairs of blocks are spread over many
+    tasks, which hold a few at a time and pass on k rows per query.
     """
     component = F.col(vector)
     finite = F.forall(component, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -119,7 +125,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     rows = clean.agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).first()
     queries = _blocks(clean.where("asks"), "queries", rows["q"])
     candidates = _blocks(clean, "vectors", rows["n"])
-    pairs = _pairs(queries, candidates, rows["n"]).repartition(F.col("queries_block"), F.col("vectors_block"))
+    pairs = _pairs(queries, candidates, rows["n"])
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -333,6 +333,19 @@ def test_blocks_of_vectors_meet_in_many_tasks(spark, monkeypatch):
     assert len({r["task"] for r in made}) > 4
 
 
+def test_copied_blocks_of_queries_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    vectors = session.range(200).select("id", F.array(F.col("id").cast("double")).alias("v"))
+    pairs = topk._pairs(topk._blocks(vectors, "queries", 200), topk._blocks(vectors, "vectors", 200), 200)
+    made = [tuple(r) for r in pairs.select("queries_block", "vectors_block").collect()]
+    assert sorted(made) == [(q, v) for q in range(20) for v in range(20)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    # Five blocks of candidates share each copy of a block of queries.
+    assert pairs.select("queries_block", "shelf").distinct().count() == 20 * 4
+
+
 def test_more_sources_than_are_scheduled_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 10)
     monkeypatch.setattr(mixing, "GROUPS", 4)
