@@ -18,11 +18,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Blocks of the whole corpus, besides one for each source; blocks of larger corpora are larger.
-MAX_BLOCKS = 1 << 18
-# Sources that are scheduled by themselves. With more, the smallest share so many groups.
-MAX_SOURCES = 50_000
-GROUPS = 5_000
+# Blocks that a corpus of any size is dealt into, besides the last one of each source.
+BLOCKS = 1 << 16
 
 
 def _order_times(blocks: np.ndarray, weights: np.ndarray, level: np.ndarray) -> np.ndarray:
@@ -63,12 +60,12 @@ def schedule(blocks: Sequence[int], weights: Sequence[float]) -> list[np.ndarray
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None, flatten: float = 0.7,
                 source: str = "source", key: str = "doc_id", text: str = "text",
-                block_chars: int = 1 << 18) -> DataFrame:
+                block_chars: int | None = None) -> DataFrame:
     """Add each document's place in the training order: ``block`` (from 0, within
     its source) and ``slot`` (from 0, place of the block among all blocks).
 
     Documents are dealt at random, by a hash of their key, into blocks of
-    about ``block_chars`` characters, or of a ``MAX_BLOCKS``-th of a larger corpus, so a
+    about ``block_chars`` characters, by default a ``BLOCKS``-th of the corpus, so a
     source of any size is spread evenly and no source is gathered in one task.
     ``weights`` names a positive weight for every source; by default a source
     weighs its share of the characters to the power ``flatten``, which lifts small
@@ -78,9 +75,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     At every slot each source is within one block of its target share. A source
     that runs out leaves its share to the others, in proportion to their weights.
 
-    Of more than ``MAX_SOURCES`` sources, the smallest are put into groups by a
-    hash. A group counts as one source with the weights of its members, which
-    are spread evenly over its blocks; ``block`` then counts within the group.
+    Sources that fill no more than one block are within a block of their target
+    wherever they stand. They share the blocks of a pool, which has their weights
+    together; ``block`` then counts within the pool. So there are never more sources to
+    schedule than blocks, however many the corpus has.
     """
     docs = docs.drop("block", "slot")
     sizes = docs.groupBy(source).agg(F.sum(F.coalesce(F.length(text), F.lit(0))).alias("chars"))
@@ -92,26 +90,19 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
         sizes = sizes.join(given, sizes[source].eqNullSafe(given["_source"]), "left").drop("_source")
         if missing := [r[source] for r in sizes.where(~(F.coalesce("weight", F.lit(0.0)) > 0)).limit(20).collect()]:
             raise ValueError(f"no positive weight for sources {missing}")
-    rows = sizes.orderBy(F.desc("chars"), source).limit(MAX_SOURCES + 1).collect()
-    group = F.pmod(F.xxhash64(source), F.lit(GROUPS))
-    grouped = []
-    if len(rows) > MAX_SOURCES:
-        rows = rows[:MAX_SOURCES - GROUPS]
-        alone = spark.createDataFrame([(r[source],) for r in rows], f"`_source` {kind}")
-        grouped = (sizes.join(F.broadcast(alone), sizes[source].eqNullSafe(alone["_source"]), "left_anti")
-                   .groupBy(group.alias("group")).agg(F.sum("chars").alias("chars"), F.sum("weight").alias("weight"))
-                   .orderBy("group").collect())
-    members = rows + grouped
-    size = max(block_chars, -(-sum(r["chars"] for r in members) // MAX_BLOCKS))
+    size = block_chars or max(1, -(-(sizes.agg(F.sum("chars")).first()[0] or 0) // BLOCKS))
+    pooled = F.col("chars") <= size
+    members = (sizes.groupBy(pooled.alias("pooled"), F.when(~pooled, F.col(source)).alias("_source"))
+               .agg(F.sum("chars").alias("chars"), F.sum("weight").alias("weight"))
+               .orderBy("pooled", F.desc("chars"), "_source").collect())
     slots = schedule([max(1, -(-r["chars"] // size)) for r in members], [r["weight"] for r in members]) if members else []
-    places = [s.tolist() for s in slots]
-    own = spark.createDataFrame([(r[source], p) for r, p in zip(rows, places)], f"`_source` {kind}, `_own` array<long>")
-    shared = spark.createDataFrame([(r["group"], p) for r, p in zip(grouped, places[len(rows):])],
-                                   "`_group` long, `_shared` array<long>")
+    places = [(r["pooled"], r["_source"], s.tolist()) for r, s in zip(members, slots)]
+    own = spark.createDataFrame([p[1:] for p in places if not p[0]], f"`_source` {kind}, `_own` array<long>")
     joined = docs.join(F.broadcast(own), docs[source].eqNullSafe(F.col("_source")), "left")
     slots_of = F.col("_own")
-    if grouped:
-        joined = joined.join(F.broadcast(shared), F.col("_own").isNull() & (group == F.col("_group")), "left")
+    if shared := [p[2:] for p in places if p[0]]:
+        pool = spark.createDataFrame(shared, "`_shared` array<long>")
+        joined = joined.join(F.broadcast(pool), F.col("_own").isNull(), "left")
         slots_of = F.coalesce("_own", "_shared")
     block = F.pmod(F.xxhash64(key), F.size(slots_of).cast("long"))
     return joined.select(*(docs[c] for c in docs.columns), block.alias("block"), F.get(slots_of, block.cast("int")).alias("slot"))

@@ -346,15 +346,25 @@ def test_copied_blocks_of_queries_are_never_broadcast(spark, monkeypatch):
     assert pairs.select("queries_block", "shelf").distinct().count() == 20 * 4
 
 
-def test_more_sources_than_are_scheduled_one_by_one(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 10)
-    monkeypatch.setattr(mixing, "GROUPS", 4)
+@pytest.mark.parametrize("block_chars", [1000, 3000])
+def test_more_sources_than_are_scheduled_one_by_one(spark, block_chars):
     rows = [(i, "big" if i % 2 else f"site{i % 60}" if i % 60 else None, "word " * 20) for i in range(1200)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     for weights in (None, {source: 30 if source == "big" else 1 for _, source, _ in rows}):
-        placed = mixing.mix_sources(docs, weights, block_chars=1000).collect()
+        placed = mixing.mix_sources(docs, weights, block_chars=block_chars).collect()
         assert sorted(r["doc_id"] for r in placed) == list(range(1200))
         half = max(r["slot"] for r in placed) / 2
         early = Counter(r["source"] == "big" for r in placed if r["slot"] < half)
         # By weight, half of all documents are from the big source and half from the thirty others.
         assert weights is None or min(early.values()) > 200
+
+
+def test_a_corpus_of_any_size_is_mixed_by_the_same_rule(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 100)
+    orders = []
+    for words in (1, 10_000):
+        # Texts of ten thousand times the length have the same shares, so they get the same places.
+        docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"),
+                                       F.repeat(F.lit("word "), words).alias("text"))
+        orders.append({r["doc_id"]: (r["block"], r["slot"]) for r in mixing.mix_sources(docs).drop("text").collect()})
+    assert len(orders[0]) == 200 and orders[0] == orders[1]
