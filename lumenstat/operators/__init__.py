@@ -16,7 +16,7 @@ from lumenstat.operators.stats import (mean_test, rank_test, proportion_test, pr
                                        independence_test, t_test_from_moments, goodness_of_fit, adjust_pvalues)
 from lumenstat.operators.experiments import (assign_arms, hash_bucket, split_multi_arm, experiment_checks,
                                              experiment_design, experiment_readout, units_per_arm)
-from lumenstat.operators.marts import expand_sets, rollup_sets, cube_sets, grouping_id_of, subtotals
+from lumenstat.operators.marts import distinct_per_level, expand_sets, rollup_sets, cube_sets, grouping_id_of, subtotals
 from lumenstat.operators.ranks import exact_quantiles, grouped_medians, value_ranks, mid_ranks, distinct_counts, standings
 from lumenstat.operators.graph import follow_chains
 from lumenstat.operators.paths import event_paths

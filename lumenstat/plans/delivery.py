@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenstat.operators import cohort_retention, customer_base, days_since_previous, exact_quantiles
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
-from lumenstat.operators.marts import rollup_sets, subtotals
+from lumenstat.operators.marts import distinct_per_level, rollup_sets, subtotals
 from lumenstat.operators.ranks import standings
 from lumenstat.session import job_location
 from lumenstat.sources import read_table, write_mart
@@ -99,22 +99,27 @@ def conference_mart(spark: SparkSession, base: str) -> DataFrame:
     """Conference dashboard table for three grouping sets - (year),
     (year, conference) and (topic) - with conferences, talks, speakers and
     total and mean views. grouping_id has bit 2 for year, bit 1 for
-    conference and bit 0 for topic, set when the column is rolled up."""
+    conference and bit 0 for topic, set when the column is rolled up.
+
+    Talks shrink to one row per conference, year and topic for all but the speakers.
+    A speaker seldom returns to a conference in a year, so speakers are counted apart."""
     line = read_table(spark, base, "lineitem")
     part = read_table(spark, base, "part").select("p_partkey", "p_type")
     talks = line.join(part, line.l_partkey == part.p_partkey, "left").select(
         F.year("l_shipdate").cast("int").alias("year"), F.col("l_suppkey").alias("conference_id"),
-        F.col("p_type").alias("topic"), F.col("l_partkey").alias("speaker_id"), F.col("l_quantity").alias("views"),
-        F.col("l_suppkey").alias("__conference"))
-    dims = ["year", "conference_id", "topic"]
-    people = ["__conference", "speaker_id"]
-    finest = talks.groupBy(*dims, *people).agg(
+        F.col("p_type").alias("topic"), F.col("l_partkey").alias("speaker_id"), F.col("l_quantity").alias("views"))
+    dims, levels = ["year", "conference_id", "topic"], [["year"], ["year", "conference_id"], ["topic"]]
+    finest = talks.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("talks"), F.sum("views").alias("views"), F.count("views").alias("viewed"))
-    per_speaker = subtotals(finest, dims, [["year"], ["year", "conference_id"], ["topic"]], ["talks", "views", "viewed"], people)
-    return per_speaker.groupBy(*dims, "grouping_id").agg(
-        F.count_distinct("__conference").alias("conferences"), F.sum("talks").alias("talks"),
-        F.count_distinct("speaker_id").alias("speakers"), F.sum("views").alias("views_total"),
-        safe_div(F.sum("views"), F.sum("viewed")).alias("views_mean")).withColumn("grouping_id", F.col("grouping_id").cast("int"))
+    per_conference = subtotals(finest.withColumn("__conference", F.col("conference_id")), dims, levels,
+                               ["talks", "views", "viewed"], ["__conference"])
+    totals = per_conference.groupBy(*dims, "grouping_id").agg(
+        F.count("__conference").alias("conferences"), F.sum("talks").alias("talks"), F.sum("views").alias("views_total"),
+        F.sum("viewed").alias("viewed"))
+    speakers = distinct_per_level(talks, dims, levels, "speaker_id", "speakers")
+    return join_null_safe(totals, speakers, [*dims, "grouping_id"]).select(
+        *dims, F.col("grouping_id").cast("int").alias("grouping_id"), "conferences", "talks", "speakers", "views_total",
+        safe_div(F.col("views_total"), F.col("viewed")).alias("views_mean"))
 
 
 CONFERENCE_MART_SQL = """
