delivery_restaurant_value: make the restaurants' rows from the dishes once

Symptom: the job shuffled 73 MB and read 103 MB of shuffled data for 600,000 line items and 150,000 orders.
Evidence: ranks and totals each use the rows per city and restaurant with other columns, so Spark shared no exchange between them and ran the joins of dishes, orders and customers again.
Fix: checkpoint those rows, 25,000 here, and rank and total them from there.
Effect: at 1 GB of input CPU 1776 -> 1174 s, shuffle 4.98 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.75 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 1632 -> 1632 MB; at 6 GB of input CPU 6791 -> 4531 s, shuffle 34.80 -> 23.61 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 5.22 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 1653 -> 1562 MB; with hot keys, at 1 GB of input CPU 1462 -> 1207 s, shuffle 4.45 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.74 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1531 -> 1531 MB.

@@ -11,7 +11,7 @@ from lumenstat.operators import cohort_retention, customer_base, days_since_prev
 from lumenstat.operators.common import count_where, join_null_safe, safe_div
 from lumenstat.operators.marts import distinct_per_level, rollup_sets, subtotals
 from lumenstat.operators.ranks import standings
-from lumenstat.session import job_location
+from lumenstat.session import checkpoint_root, job_location
 from lumenstat.sources import read_table, write_mart
 
 
@@ -257,7 +257,8 @@ def delivery_restaurant_value(spark: SparkSession, base: str, out: str | None =
     and their suppliers for restaurants.
 
     Dishes shrink to one row per order and restaurant, then to one per customer and
-    restaurant, before anything is counted."""
+    restaurant, before anything is counted. The rows per city and restaurant, which ranks
+    and totals read several times, are checkpointed, so that they are made from the dishes once."""
     dishes = (read_table(spark, base, "lineitem").where(F.col("l_suppkey").isNotNull())
               .groupBy(F.col("l_orderkey").alias("order_id"), F.col("l_suppkey").alias("restaurant_id"))
               .agg(F.coalesce(F.sum("l_extendedprice"), F.lit(0.0)).alias("worth")))
@@ -273,6 +274,8 @@ def delivery_restaurant_value(spark: SparkSession, base: str, out: str | None =
     rows = per_customer.groupBy(*keys).agg(
         F.sum("orders").alias("orders"), F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"),
         count_where(F.col("newcomer")).alias("newcomers"), F.avg(F.when(F.col("newcomer"), F.col("value"))).alias("newcomer_value"))
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
     ranked = standings(rows.withColumns({"place": F.struct(*keys), "cents": F.round(F.col("revenue") * 100)}), "place", ["cents"], ["city"])
     totals = rows.groupBy("city").agg(F.sum("revenue").alias("total"))
     result = join_null_safe(ranked, totals, ["city"]).select(
