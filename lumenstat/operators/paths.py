app_event_paths: link slices by their first and last events from one scan

Symptom: for 2.3 million events the job shuffled 318 MB, about ten times what it read.
Evidence: the log was scanned three times, for neighbours within an hour, for links between hours and for last events; each scan had its own exchanges, and an hour with one event was sent with that event twice.
Fix: mark the first and last event of each hour where neighbours are found, and sort only those per user. Both steps read the same exchange.
Effect: at 1 GB of input CPU 910 -> 678 s, shuffle 3.38 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.31 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 470 -> 604 MB; at 6 GB of input CPU 3540 -> 2580 s, shuffle 20.68 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.86 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 882 -> 728 s, shuffle 3.01 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.31 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 470 -> 638 MB.

@@ -16,21 +16,23 @@ def neighbours(df: DataFrame, user: str, ts: str, event: str) -> DataFrame:
     ``after`` of (at, name): a user's first event has no ``before``, and one more row
     with the last event has no ``after``.
 
-    Events are sorted within (user, hour) slices. One row per slice, with its
-    first and last event, links the slices of a user, so the events of one
-    very active user are spread over many tasks and need no join.
+    Events are sorted within (user, hour) slices. Only the first and last event of a
+    slice are then sorted per user, to link the slices, so the events of one very
+    active user are spread over many tasks and need no join.
     """
     stamp = F.struct(F.col(ts).alias("at"), F.col(event).alias("name"))
     events = df.select(F.col(user).alias("user"), hour_start(ts).alias("slice"), stamp.alias("after"))
     inside = Window.partitionBy("user", "slice").orderBy("after")
-    pairs = events.withColumn("before", F.lag("after").over(inside)).where(F.col("before").isNotNull())
-    slices = events.groupBy("user", "slice").agg(F.min("after").alias("first"), F.max("after").alias("last"))
-    order = Window.partitionBy("user").orderBy("slice")
-    slices = slices.withColumns({"before": F.lag("last").over(order), "ends": F.lead("slice").over(order).isNull()})
-    links = slices.select("user", "before", F.col("first").alias("after"))
-    ends = slices.where("ends").select("user", F.col("last").alias("before"), F.lit(None).cast(events.schema["after"].dataType)
-                                       .alias("after"))
-    return pairs.select("user", "before", "after").unionByName(links).unionByName(ends)
+    events = events.withColumns({"before": F.lag("after").over(inside), "next": F.lead("after").over(inside)})
+    pairs = events.where(F.col("before").isNotNull()).select("user", "before", "after")
+    edges = events.where(F.col("before").isNull() | F.col("next").isNull()).select("user", "after", F.col("before").isNull().alias("opens"))
+    order = Window.partitionBy("user").orderBy("after", F.desc("opens"))
+    edges = edges.withColumns({"before": F.lag("after").over(order), "next": F.lead("after").over(order)})
+    pair = lambda before, after: F.struct(before.alias("before"), after.alias("after"))
+    link = F.when(F.col("opens"), pair(F.col("before"), F.col("after")))
+    end = F.when(F.col("next").isNull(), pair(F.col("after"), F.col("next")))
+    links = edges.select("user", F.explode(F.array_compact(F.array(link, end))).alias("pair")).select("user", "pair.*")
+    return pairs.unionByName(links)
 
 
 def _steps(pause: Column) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenstat.operators import active_users, customer_base, event_paths, ordered_funnel, revenue_metrics
+from lumenstat.operators.paths import neighbours
 
 START = dt.datetime(2026, 3, 2)
 
@@ -58,6 +59,23 @@ def test_paths(events):
     assert sum(n for (_, b), n in steps.items() if b == "(end)") == sessions
 
 
+def test_neighbours_link_odd_events_from_one_pass_over_the_log(spark, tmp_path):
+    """Unknown users are one user; events without a time come first; repeats follow each other."""
+    pick = random.Random(8)
+    times = [None, *(START + dt.timedelta(minutes=20 * i) for i in range(12))]
+    rows = [(pick.choice([None, 1, 2, 3]), pick.choice(times), pick.choice([None, "login", "page"])) for _ in range(120)] + [(4, None, None)]
+    known = lambda value: (value is not None, value)
+    want = Counter()
+    for user in {r[0] for r in rows}:
+        own = sorted((r[1:] for r in rows if r[0] == user), key=lambda e: (known(e[0]), known(e[1])))
+        want.update((user, before, after) for before, after in zip([None, *own], [*own, None]))
+    spark.createDataFrame(rows, "user_id long, at timestamp_ntz, name string").write.parquet(f"{tmp_path}/log")
+    found = neighbours(spark.read.parquet(f"{tmp_path}/log"), "user_id", "at", "name")
+    assert Counter((r["user"], r["before"] and tuple(r["before"]), r["after"] and tuple(r["after"])) for r in found.collect()) == want
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 def _by_segment(df, metric):
     """Rows of a metric split by region, and the same of each region's events alone."""
     split = metric(df, ["region"]).drop("region")
