app_sessions: link gap-long slices of time instead of single timestamps

Symptom: for 2.3 million events the job shuffled 335 MB and read 365 MB of shuffled data, about ten times its table.
Evidence: sessionize sent every distinct timestamp through four exchanges: to remove repeats, to find pauses within an hour, to fetch the session open at the start of the hour and to meet the events again.
Fix: events of a user in one slice of time as long as the gap always share a session, so only each slice's first and last time are sorted to find sessions, and events join once, by slice.
Effect: at 1 GB of input CPU 1014 -> 746 s, shuffle 3.60 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 440 MB; at 6 GB of input CPU 3026 -> 2500 s, shuffle 21.93 -> 14.24 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 894 -> 644 s, shuffle 3.30 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 470 -> 405 MB.

@@ -5,8 +5,8 @@ Per-user work is expressed as aggregations and joins on the user key rather
 than as windows over all of a user's events, so a single very active account
 (a load-test or reseller account) is split across tasks: aggregations
 combine map-side and adaptive execution splits skewed join partitions.
-Windows run only over bounded rows: (user, hour) slices or one row per user
-and period.
+Windows run only over bounded rows: one row per user and period or slice of
+time.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenstat.functions.dates import (hour_start, micros_between, period_start, period_step,
+from lumenstat.functions.dates import (micros_between, period_start, period_step,
                                       periods_between, seconds_between, shift_period)
 from lumenstat.operators.common import as_list, count_where, join_null_safe, safe_div
 
@@ -54,36 +54,26 @@ def sessionize(df: DataFrame, user: str, ts: str, gap_seconds: int = 1800,
     ``extra`` aggregates. A pause strictly longer than ``gap_seconds`` starts
     a new session; events with equal timestamps share one.
 
-    Events are reduced to distinct (user, timestamp) stamps, so repeats at
-    one instant collapse before any sort, and the stamps are cut into (user,
-    hour) slices. Inside a slice a window finds pauses; a second window over
-    one row per (user, hour) carries the open session across slice borders.
-    Only the slice table is windowed per user, so the work for one heavy user
-    is spread over its hours. Each event then takes its stamp's session
-    start by a join, and ``extra`` aggregates run over the events.
+    Time is cut into slices as long as the gap, so all events of a user in one
+    slice share a session. Each (user, slice) shrinks to its first and last
+    time, however many events it has, and only these rows are sorted per user to
+    link slices into sessions. Each event then takes its slice's session start
+    by a join, which adaptive execution can split for a heavy user, and
+    ``extra`` aggregates run over the events. A slice that is one instant and
+    starts a session stays out of the join: its events start the session.
     """
-    gap = F.lit(int(gap_seconds * 1_000_000))
-    ev = df.select(user, ts).distinct().withColumn("__slice", hour_start(ts))
-    w_in = Window.partitionBy(user, "__slice").orderBy(ts)
-    ev = ev.withColumn("__prev", F.lag(ts).over(w_in))
-    ev = ev.withColumn("__start_in", F.when(F.col("__prev").isNotNull()
-                                            & (micros_between("__prev", ts) > gap), F.col(ts)))
-    ev = ev.withColumn("__run_start", F.max("__start_in").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
-    slices = ev.groupBy(user, "__slice").agg(
-        F.min(ts).alias("__first"), F.max(ts).alias("__last"), F.max("__start_in").alias("__last_in"))
-    w_user = Window.partitionBy(user).orderBy("__slice")
-    slices = slices.withColumn("__prev_last", F.lag("__last").over(w_user))
-    slices = slices.withColumn("__first_starts", F.col("__prev_last").isNull()
-                               | (micros_between("__prev_last", "__first") > gap))
-    slices = slices.withColumn("__slice_last_start", F.coalesce(
-        "__last_in", F.when(F.col("__first_starts"), F.col("__first"))))
-    slices = slices.withColumn("__carried", F.last("__slice_last_start", ignorenulls=True).over(
-        w_user.rowsBetween(Window.unboundedPreceding, -1)))
-    slices = slices.select(user, "__slice", F.when(F.col("__first_starts"), F.col("__first"))
-                           .otherwise(F.col("__carried")).alias("__entry"))
-    stamps = join_null_safe(ev, slices, [user, "__slice"], "inner").select(
-        user, ts, F.coalesce("__run_start", "__entry").alias("session_start"))
-    tagged = join_null_safe(df, stamps, [user, ts], "inner")
+    gap = int(gap_seconds * 1_000_000)
+    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    events = df.withColumn("__slice", micros - F.pmod(micros, F.lit(max(gap, 1))))
+    slices = events.groupBy(user, "__slice").agg(F.min(ts).alias("__first"), F.max(ts).alias("__last"))
+    order = Window.partitionBy(user).orderBy("__slice")
+    pause = micros_between(F.lag("__last").over(order), "__first")
+    slices = slices.withColumn("__start", F.when(F.coalesce(pause > F.lit(gap), F.lit(True)), F.col("__first")))
+    slices = slices.withColumn("session_start", F.last("__start", ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, 0)))
+    longer = slices.where(F.col("session_start") < F.col("__last")).select(user, "__slice", "session_start")
+    tagged = join_null_safe(events, longer, [user, "__slice"], "left").withColumn(
+        "session_start", F.coalesce("session_start", ts))
     aggs = [F.min(ts).alias("__s"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("events")]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     out = tagged.groupBy(user, "session_start").agg(*aggs).drop("__s")
